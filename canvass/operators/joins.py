@@ -43,4 +43,8 @@ def not_in(left: DataFrame, left_col: str, right: DataFrame, right_col: str) ->
     state = right.select(
         F.max(F.when(F.col(right_col).isNull(), F.lit(2)).otherwise(F.lit(1)))).scalar()
     kept = has_no_match(left, left_col, right, right_col)
-    return kept.where(state.isNull() | ((state == 1) & F.col(left_col).isNotNull()))
+    # One reference to the subquery: an empty set (state NULL -> 0) keeps
+    # every row, a set without nulls (1) keeps non-NULL keys, a set with a
+    # null (2) keeps none.
+    need = F.when(F.col(left_col).isNotNull(), F.lit(2)).otherwise(F.lit(1))
+    return kept.where(F.coalesce(state, F.lit(0)) < need)

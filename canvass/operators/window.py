@@ -10,6 +10,11 @@ last value of the range before it from a table with one row per range. That
 table is bounded by (number of coarse keys) x ``buckets`` rows, so it is
 broadcast safely. The split points come from one approximate percentile per
 coarse key; they only affect how work is spread, never the result.
+
+The input is read three times (split points, ranges, range ends), so it is
+checkpointed once to the shared checkpoint folder first, as are the ranged
+rows; an expensive upstream plan then runs once, and a lost executor
+recomputes from the checkpoint rather than from the sources.
 """
 
 from __future__ import annotations
@@ -17,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from canvass.session import work_dir
+
 
 def lag_over_order(df: DataFrame, value: str, coarse: str, fine: str,
                    tie_breakers: list[Column], out: str, buckets: int = 16) -> DataFrame:
@@ -27,6 +34,8 @@ def lag_over_order(df: DataFrame, value: str, coarse: str, fine: str,
     together with the other keys must make the order total for the result
     to be deterministic.
     """
+    work_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
     qs = [i / buckets for i in range(1, buckets)]
     cuts = (df.where(F.col(fine).isNotNull()).groupBy(coarse)
             .agg(F.percentile_approx(F.col(fine), qs, 1000).alias("__cuts")))
@@ -42,7 +51,7 @@ def lag_over_order(df: DataFrame, value: str, coarse: str, fine: str,
     whole_range = Window.partitionBy(coarse, "__bucket")
     placed = (placed.withColumn("__rn", F.row_number().over(in_range))
               .withColumn("__n", F.count("*").over(whole_range))
-              .withColumn("__lag", F.lag(value).over(in_range)))
+              .withColumn("__lag", F.lag(value).over(in_range))).checkpoint(eager=True)
 
     last_of_range = placed.where(F.col("__rn") == F.col("__n")).select(
         coarse, "__bucket", F.col(value).alias("__last"))
