@@ -18,6 +18,7 @@ Decisions for incremental syncs (``sync_state``), checked in order:
 
 from __future__ import annotations
 
+import logging
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 
@@ -33,6 +34,8 @@ from canvass.sources.versioned import VersionedTable, conform
 
 FULL_COPY, UPSERT, NOTHING, FAIL = "full_copy", "upsert", "nothing", "fail"
 
+log = logging.getLogger("canvass.sync")
+
 STATUS_SCHEMA = T.StructType([
     T.StructField("source", T.StringType()), T.StructField("destination", T.StringType()),
     T.StructField("sync_type", T.StringType()), T.StructField("action", T.StringType()),
@@ -302,5 +305,6 @@ def sync_tables(spark: SparkSession, config: DataFrame | list[dict], resolve_sou
                                      job.distinct_check, job.distkey, job.sortkey, names)
         except DuplicateKeyError as exc:
             status = SyncStatus(job.source, job.destination, job.sync_type, FAIL, detail=str(exc))
+        log.info("sync %s -> %s: %s", job.source, job.destination, status)
         statuses.append(status)
     return spark.createDataFrame([asdict(s) for s in statuses], STATUS_SCHEMA)

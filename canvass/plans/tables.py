@@ -8,6 +8,8 @@ reject it.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,8 @@ from canvass.operators.ids import dense_ids
 from canvass.plans import defaults
 from canvass.sources.crm import Crm
 
+log = logging.getLogger("canvass.tables")
+
 
 def rename_reserved(df: DataFrame, words=RESERVED_WORDS) -> DataFrame:
     """Append ``_col`` to every column whose upper-cased name is reserved."""
@@ -128,8 +132,16 @@ def run_assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_email_ids(Crm(spark, data_dir).supporters)
 
 
+def changed_rows_report(df: DataFrame, column: str, cutoff=None) -> tuple[DataFrame, int]:
+    """The delta and its row count (one aggregate job)."""
+    delta = changed_rows(df, column, cutoff)
+    return delta, delta.count()
+
+
 def run_changed_rows(spark: SparkSession, data_dir: str, cutoff=defaults.SYNC_CUTOFF) -> DataFrame:
-    return changed_rows(Crm(spark, data_dir).supporters, "updated_at", cutoff)
+    delta, count = changed_rows_report(Crm(spark, data_dir).supporters, "updated_at", cutoff)
+    log.info("supporters changed at or after %s: %d rows", cutoff, count)
+    return delta
 
 
 # Reference SQL (DuckDB).

@@ -74,7 +74,7 @@ def _clean(node, path):
     return found.text.strip()
 
 
-@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+@pytest.mark.parametrize("dataset", ["sf001", "odd", "sf01"])
 def test_flatten_matches_regex_scan(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)
     got = {r.source_file: r.asDict() for r in reports.flatten_reports(Crm(spark, data_dir)).collect()}
@@ -84,7 +84,7 @@ def test_flatten_matches_regex_scan(spark, request, dataset):
         assert {k: got[source][k] for k in row} == row
 
 
-@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+@pytest.mark.parametrize("dataset", ["sf001", "odd", "sf01"])
 def test_records_match_element_tree(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)
     got = sorted((r.source_file, r.record_index, r.org_name, r.report_id, r.source_ip, r["count"],
