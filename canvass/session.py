@@ -38,6 +38,26 @@ def build_session(master: str | None = None, app_name: str = "canvass",
     return spark
 
 
+def sizing(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024,
+           max_partitions: int = 100_000) -> dict[str, str]:
+    """Shuffle and scan settings for a job reading ``input_bytes``.
+
+    Starts with about one shuffle partition per ``partition_bytes`` of input
+    (adaptive execution then merges small ones and splits skewed ones) and
+    scans in splits of the same size, so each task's share fits in executor
+    memory and spills rarely.
+    """
+    partitions = max(200, min(max_partitions, -(-input_bytes // partition_bytes)))
+    size = f"{partition_bytes // (1024 * 1024)}m"
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": size,
+    }
+
+
 def work_dir(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and intermediate tables.
 

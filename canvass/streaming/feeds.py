@@ -153,6 +153,28 @@ def stream_report_ingest(spark: SparkSession, files_path: str, table_root: str,
     return VersionedTable(spark, table_root).read()
 
 
+def stream_report_folder(spark: SparkSession, folder: str, table_root: str,
+                         quarantine_root: str, checkpoint: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Like ``stream_report_ingest`` for a drop folder of the files
+    themselves, read with the ``binaryFile`` stream source."""
+    binary_schema = "path string, modificationTime timestamp, length long, content binary"
+    reader = (spark.readStream.format("binaryFile").schema(binary_schema)
+              .option("recursiveFileLookup", "true"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    files = reader.load(folder).select(
+        "path", F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"), "length",
+        "content")
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        load_documents(spark, documents(batch), table_root)
+        quarantine(spark, batch, quarantine_root)
+
+    run_available(files.writeStream.foreachBatch(load), checkpoint)
+    return VersionedTable(spark, table_root).read()
+
+
 # Jobs over a data folder -------------------------------------------------------
 
 def run_opens_stream_mailing_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,3 +75,12 @@ def test_growth_sequence_from_counts(spark):
     got = (df.withColumn("p", F.lag("n").over(Window.orderBy("w")))
            .select("w", percent_growth("n", "p").alias("g")).orderBy("w").collect())
     assert [r.g for r in got] == [None, -66, 100]
+
+
+def test_sizing_scales_partitions_with_input():
+    from canvass.session import sizing
+    small = sizing(10 * 1024 ** 3)
+    large = sizing(100 * 1024 ** 4)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert large["spark.sql.shuffle.partitions"] == "100000"
+    assert sizing(512 * 1024 ** 3)["spark.sql.shuffle.partitions"] == "2048"

@@ -244,3 +244,17 @@ def test_convert_archives_writes_three_outputs(spark, scratch):
     assert spark.read.parquet(f"{out}/raw").count() == 3
     assert spark.read.json(f"{out}/json").count() == 1
     assert spark.read.parquet(f"{out}/text").count() == 2
+
+
+def test_folder_stream_reads_files_themselves(spark, scratch):
+    from canvass.streaming.feeds import stream_report_folder
+    folder = os.path.join(scratch, "incoming")
+    os.makedirs(folder)
+    for row in made_up_files(spark).collect():
+        with open(os.path.join(folder, os.path.basename(row.path)), "wb") as fh:
+            fh.write(row.content)
+    base = os.path.join(scratch, "stream")
+    out = stream_report_folder(spark, folder, f"{base}/table", f"{base}/quarantine",
+                               f"{base}/checkpoint", max_files_per_trigger=3)
+    names = sorted(r.source_file.rsplit("/", 1)[-1] for r in out.collect())
+    assert names == ["a.xml", "b.zip#one.xml", "c.xml.gz", "e.xml"]
