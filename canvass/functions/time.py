@@ -61,6 +61,20 @@ def week_start(col: Column | str) -> Column:
     return F.trunc(F.to_date(col), "week")
 
 
+def hour_start(col: Column | str) -> Column:
+    """A wall-clock timestamp truncated to the hour, kept as
+    ``timestamp_ntz`` (``date_trunc`` would pass through the session zone)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c),
+                                F.lit(0), F.lit(0))
+
+
+def utc_date_of_epoch(seconds: Column | str) -> Column:
+    """The UTC calendar date of epoch seconds, whatever the session zone."""
+    c = F.col(seconds) if isinstance(seconds, str) else seconds
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(c / 86400).cast("int"))
+
+
 def month_start(col: Column | str) -> Column:
     return F.trunc(F.to_date(col), "month")
 

@@ -111,13 +111,14 @@ def open_delay_buckets(crm: Crm) -> DataFrame:
         F.col("id").alias("mailing_id"), "sent_at")
     clean = distinct_opens(crm.opens.select("id", "mailing_id", "created_at"))
     joined = clean.join(sent, "mailing_id", "inner")
-    delay = F.unix_micros(F.col("created_at").cast("timestamp")) - F.unix_micros(
-        F.col("sent_at").cast("timestamp"))
-    hour, day, week = 3600 * 10**6, 86400 * 10**6, 7 * 86400 * 10**6
+    # Wall-clock difference as a day-time interval: no time zone involved.
+    delay = F.col("created_at") - F.col("sent_at")
+    zero, hour = F.expr("INTERVAL '0' SECOND"), F.expr("INTERVAL '1' HOUR")
+    day, week = F.expr("INTERVAL '1' DAY"), F.expr("INTERVAL '7' DAY")
     d = F.col("delay")
     return (joined.withColumn("delay", delay).groupBy("mailing_id").agg(
-        F.count_if(d < 0).alias("before_send"),
-        F.count_if((d >= 0) & (d < hour)).alias("within_hour"),
+        F.count_if(d < zero).alias("before_send"),
+        F.count_if((d >= zero) & (d < hour)).alias("within_hour"),
         F.count_if((d >= hour) & (d < day)).alias("within_day"),
         F.count_if((d >= day) & (d < week)).alias("within_week"),
         F.count_if(d >= week).alias("later")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from canvass.functions.rules import settled_payment
-from canvass.functions.time import week_start
+from canvass.functions.time import hour_start, week_start
 from canvass.plans.reports import load_documents, quarantine
 from canvass.session import fresh_path
 from canvass.sources.crm import Crm, table_path
@@ -84,7 +84,7 @@ def stream_hourly_opens(spark: SparkSession, opens_path: str, work: str | None =
                                 max_files_per_trigger)
     hourly = (opens.dropDuplicates(["id"])
               .groupBy("mailing_id",
-                       F.date_trunc("hour", "created_at").cast("timestamp_ntz").alias("hour_start"))
+                       hour_start("created_at").alias("hour_start"))
               .agg(F.count("*").alias("open_events")))
     sink = ChangelogSink(output, ["mailing_id", "hour_start"])
     run_available(hourly.writeStream.outputMode("update").foreachBatch(sink.write), checkpoint)

@@ -84,3 +84,18 @@ def test_sizing_scales_partitions_with_input():
     assert small["spark.sql.shuffle.partitions"] == "200"
     assert large["spark.sql.shuffle.partitions"] == "100000"
     assert sizing(512 * 1024 ** 3)["spark.sql.shuffle.partitions"] == "2048"
+
+
+def test_wall_clock_helpers_ignore_session_zone(spark):
+    from canvass.functions.time import hour_start, utc_date_of_epoch
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        row = spark.createDataFrame(
+            [(datetime(2024, 3, 10, 2, 45, 10), 1704153599)],
+            "ts timestamp_ntz, epoch long").select(
+            hour_start("ts").alias("h"), utc_date_of_epoch("epoch").alias("d")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    from datetime import date
+    assert row.h == datetime(2024, 3, 10, 2, 0) and row.d == date(2024, 1, 1)

@@ -258,3 +258,65 @@ def test_folder_stream_reads_files_themselves(spark, scratch):
                                f"{base}/checkpoint", max_files_per_trigger=3)
     names = sorted(r.source_file.rsplit("/", 1)[-1] for r in out.collect())
     assert names == ["a.xml", "b.zip#one.xml", "c.xml.gz", "e.xml"]
+
+
+def brute_chosen_records(data_dir):
+    """Records of the smallest-named copy of each (org_name, report_id)."""
+    docs = {}
+    for source, text in brute_documents(data_dir):
+        root = brute_tree(text) if text is not None else None
+        if root is None or root.tag != "feedback":
+            continue
+        key = (_clean(root, "report_metadata/org_name"), _clean(root, "report_metadata/report_id"))
+        if key not in docs or source < docs[key][0]:
+            docs[key] = (source, root)
+    out = []
+    for key, (source, root) in docs.items():
+        begin = _clean(root, "report_metadata/date_range/begin")
+        for rec in root.findall("record"):
+            count = _clean(rec, "row/count")
+            out.append({"key": key, "source": source, "ip": _clean(rec, "row/source_ip"),
+                        "count": int(count) if count is not None else None,
+                        "dkim": _clean(rec, "row/policy_evaluated/dkim"),
+                        "spf": _clean(rec, "row/policy_evaluated/spf"),
+                        "domain": _clean(root, "policy_published/domain"),
+                        "disposition": _clean(rec, "row/policy_evaluated/disposition"),
+                        "begin": int(begin) if begin is not None else None})
+    return out
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf01"])
+def test_source_summary_matches_brute_force(spark, request, dataset):
+    data_dir = request.getfixturevalue(dataset)
+    got = {r.source_ip: (r.messages, r.dkim_pass, r.spf_pass, r.either_pass, r.reports)
+           for r in reports.dmarc_source_summary(Crm(spark, data_dir)).collect()}
+    want = {}
+    for rec in brute_chosen_records(data_dir):
+        c = rec["count"] or 0
+        m, dk, sp, ei, files = want.get(rec["ip"], (0, 0, 0, 0, set()))
+        files.add(rec["source"])
+        want[rec["ip"]] = (m + c, dk + (c if rec["dkim"] == "pass" else 0),
+                           sp + (c if rec["spf"] == "pass" else 0),
+                           ei + (c if "pass" in (rec["dkim"], rec["spf"]) else 0), files)
+    assert got == {k: (*v[:4], len(v[4])) for k, v in want.items()}
+
+
+def test_daily_volume_matches_brute_force(spark, sf01):
+    from datetime import date, timedelta
+    got = {(r.policy_domain, r.day): (r.none_messages, r.quarantine_messages, r.reject_messages,
+                                      r.other_messages, r.reports)
+           for r in reports.dmarc_daily_volume(Crm(spark, sf01)).collect()}
+    want = {}
+    for rec in brute_chosen_records(sf01):
+        day = (date(1970, 1, 1) + timedelta(days=rec["begin"] // 86400)
+               if rec["begin"] is not None else None)
+        n, q, r, o, files = want.get((rec["domain"], day), (0, 0, 0, 0, set()))
+        c = rec["count"] or 0
+        kind = rec["disposition"]
+        files.add(rec["source"])
+        want[(rec["domain"], day)] = (n + (c if kind == "none" else 0),
+                                      q + (c if kind == "quarantine" else 0),
+                                      r + (c if kind == "reject" else 0),
+                                      o + (c if kind not in ("none", "quarantine", "reject") else 0),
+                                      files)
+    assert got == {k: (*v[:4], len(v[4])) for k, v in want.items()}
