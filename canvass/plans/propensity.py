@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from canvass.functions.rules import qualifying_action, settled_donations
 from canvass.functions.time import ts_lit
+from canvass.session import work_dir
 from canvass.sources.crm import Crm
 
 CUTOFF = datetime(2024, 1, 1)
@@ -82,8 +83,11 @@ def donor_propensity(crm: Crm, cutoff: datetime = CUTOFF) -> DataFrame:
     supporter created before the cutoff; the model is trained on supporters
     whose id is not a multiple of ``HOLDOUT_MODULUS`` and those are held
     out for evaluation."""
+    work_dir(crm.spark)
+    # Fitting the scaler, the model and scoring all read the feature table;
+    # it is checkpointed once so the joins behind it run once.
     data = features(crm, cutoff).join(labels(crm, cutoff), "user_id", "left").withColumn(
-        "label", F.coalesce("label", F.lit(0)).cast("int"))
+        "label", F.coalesce("label", F.lit(0)).cast("int")).checkpoint(eager=True)
     model = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),

@@ -136,8 +136,12 @@ def _prepare(df: DataFrame) -> DataFrame:
     return rename_reserved(df)
 
 
-def _counts(spark: SparkSession, source: DataFrame, table: VersionedTable) -> tuple[int, int]:
-    return source.count(), table.read().count()
+def _counts(source: DataFrame, table: VersionedTable,
+            source_rows: int | None = None) -> tuple[int, int]:
+    """Source and destination row counts; a source count already taken by
+    an earlier aggregate is reused instead of scanning the source again."""
+    src = source.count() if source_rows is None else source_rows
+    return src, table.read().count()
 
 
 def sync_full(source: DataFrame, dest_root: str, if_exists: str = "drop",
@@ -157,7 +161,7 @@ def sync_full(source: DataFrame, dest_root: str, if_exists: str = "drop",
         rows = conform(rows, table.schema())
     table.replace(with_layout(rows, safe_name(distkey) if distkey else None,
                               safe_name(sortkey) if sortkey else None))
-    src_n, dest_n = _counts(spark, source, table)
+    src_n, dest_n = _counts(source, table)
     return SyncStatus(names[0], names[1], "full_refresh", f"replaced ({if_exists})", src_n,
                       dest_n, dest_n, src_n == dest_n)
 
@@ -169,8 +173,7 @@ def sync_append(source: DataFrame, dest_root: str, key: str, distinct_check: boo
     key; existing rows never change. An empty or missing destination gets
     every row."""
     spark = source.sparkSession
-    if distinct_check:
-        check_unique_key(source, key)
+    source_rows = check_unique_key(source, key)["rows"] if distinct_check else None
     table = VersionedTable(spark, dest_root)
     rows = _prepare(source)
     dest_key = safe_name(key)
@@ -185,7 +188,7 @@ def sync_append(source: DataFrame, dest_root: str, key: str, distinct_check: boo
     else:
         table.append(with_layout(conform(rows, current.schema), *layout))
         action = "appended"
-    src_n, dest_n = _counts(spark, source, table)
+    src_n, dest_n = _counts(source, table, source_rows)
     copied = dest_n - (current.count() if current is not None else 0)
     return SyncStatus(names[0], names[1], "append", action, src_n, dest_n, copied,
                       src_n == dest_n)
@@ -228,7 +231,7 @@ def sync_upsert(source: DataFrame, dest_root: str, key: str | list[str], updated
         kept = current.join(delta.select(*keys), keys, "left_anti")
         table.replace(with_layout(kept.unionByName(delta), *layout))
         action = UPSERT
-    src_n, dest_n = _counts(spark, source, table)
+    src_n, dest_n = _counts(source, table, decision.source_rows)
     return SyncStatus(names[0], names[1], "incremental", action, src_n, dest_n, None,
                       src_n == dest_n, f"source_max={decision.source_max} "
                                        f"dest_max={decision.dest_max}")

@@ -15,6 +15,12 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Report files can be megabytes each; small Arrow batches keep the
+    # unpacking step's worker memory bounded.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    # Checkpoints written by iterative jobs are removed by Spark once the
+    # DataFrames that own them are gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

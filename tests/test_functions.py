@@ -27,6 +27,7 @@ def test_week_range_bounds_follow_truncated_weeks():
 
 
 def test_plausible_email(spark):
+    # Addresses are made up for the test.
     rows = [("a@x.CON",), ("a-b@x.org",), ("1a@x.org",), (None,), ("abc",), ("b@x.con ",),
             ("a,b@x.org",), ("a+tag@x.org",), ("Ann@x.org",)]
     got = spark.createDataFrame(rows, "email string").select(
