@@ -1,6 +1,6 @@
 """The wide weekly donor, mailing and campaigner summary table.
 
-Semantics follow the original warehouse query: starting from supporters,
+The table is defined as a join chain starting from supporters,
 left joins to locations, actions, the action's mailing, its campaigner, the
 supporter's donations, their payments, recurring plans, subject lines and
 opens of the last 30 days of that mailing (by any user), filtered to settled

@@ -100,3 +100,15 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     cols = [(F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in schema.fields]
     return df.select(*cols)
+
+
+def ensure_table(spark: SparkSession, root: str, schema: StructType) -> VersionedTable:
+    """Create an empty table with ``schema`` at ``root`` unless one exists.
+
+    Declared widths or other column facts travel as field metadata in the
+    Parquet footer.
+    """
+    table = VersionedTable(spark, root)
+    if not table.exists():
+        table.replace(spark.createDataFrame([], schema))
+    return table
