@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from canvass.operators.skew import ROWS_PER_TASK, hot_keys, salted_join
 from canvass.session import work_dir
 
 
@@ -28,7 +29,7 @@ class NotConverged(RuntimeError):
 
 
 def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
-                         max_rounds: int = 100) -> DataFrame:
+                         max_rounds: int = 100, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """``(node, component)`` for every node that shares a key with another
     node; ``component`` is the smallest node id in its component."""
     work_dir(edges.sparkSession)
@@ -37,10 +38,14 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
     shared = links.groupBy("k").agg(F.count("*").alias("__members")).where(
         F.col("__members") >= 2).select("k")
     links = links.join(shared, "k", "left_semi").checkpoint(eager=True)
+    # Keys shared by very many records are split over salt buckets when the
+    # per-key labels are sent back to their records.
+    hot = hot_keys(links, "k", rows_per_task).checkpoint(eager=True)
     labels = links.select("n").distinct().withColumn("label", F.col("n")).checkpoint(eager=True)
     for _ in range(max_rounds):
         per_key = links.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
-        offered = links.join(per_key, "k").groupBy("n").agg(F.min("kl").alias("offer"))
+        offered = salted_join(links, per_key, "k", hot=hot).groupBy("n").agg(
+            F.min("kl").alias("offer"))
         updated = labels.join(offered, "n", "left").select(
             "n", F.least("label", F.coalesce("offer", "label")).alias("label"),
             (F.col("offer") < F.col("label")).alias("__moved")).checkpoint(eager=True)

@@ -1,0 +1,55 @@
+"""Joins of a large table to a keyed table when a few keys are very hot.
+
+``dimension_join`` broadcasts the keyed side only after checking its row
+count. Beyond that bound it shuffles both sides, and keys whose share of
+the large side exceeds ``rows_per_task`` are split: their large-side rows
+are spread over several salt buckets by a hash of the row, and only those
+keys' rows on the keyed side are replicated once per bucket. Every other
+key joins unsalted. The hot-key table has at most
+(large rows / ``rows_per_task``) entries, so it is broadcast safely.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Keyed sides up to this many rows are broadcast.
+BROADCAST_ROWS = 2_000_000
+# Rows of one key that one join task should handle at most.
+ROWS_PER_TASK = 5_000_000
+
+
+def hot_keys(large: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """(key, __salts) for keys with more than ``rows_per_task`` rows."""
+    return (large.groupBy(key).agg(F.count("*").alias("__rows"))
+            .where(F.col("__rows") > rows_per_task)
+            .select(key, F.ceil(F.col("__rows") / rows_per_task).cast("int").alias("__salts")))
+
+
+def salted_join(large: DataFrame, keyed: DataFrame, key: str, how: str = "inner",
+                hot: DataFrame | None = None, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Shuffled join on ``key`` with hot keys split over salt buckets."""
+    if how not in ("inner", "left"):
+        raise ValueError("salted joins support inner and left joins")
+    hot = F.broadcast(hot if hot is not None else hot_keys(large, key, rows_per_task))
+    row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
+    spread = (large.join(hot, key, "left")
+              .withColumn("__salt", F.when(F.col("__salts").isNull(), F.lit(0))
+                          .otherwise(F.pmod(row_hash, F.col("__salts"))))
+              .drop("__salts"))
+    copies = (keyed.join(hot, key, "left")
+              .withColumn("__salt", F.explode(F.sequence(
+                  F.lit(0), F.coalesce(F.col("__salts"), F.lit(1)) - 1)))
+              .drop("__salts"))
+    return spread.join(copies, [key, "__salt"], how).drop("__salt")
+
+
+def dimension_join(large: DataFrame, keyed: DataFrame, key: str, how: str = "inner",
+                   broadcast_rows: int = BROADCAST_ROWS,
+                   rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Join ``large`` to ``keyed`` on ``key``: broadcast when the keyed side
+    has at most ``broadcast_rows`` rows, otherwise a salted shuffled join."""
+    if keyed.count() <= broadcast_rows:
+        return large.join(F.broadcast(keyed), key, how)
+    return salted_join(large, keyed, key, how, rows_per_task=rows_per_task)

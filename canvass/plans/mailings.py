@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from canvass.functions.rules import deployment_type, settled_payment
 from canvass.functions.time import minus_days, to_datetime, ts_lit, year_bounds
+from canvass.operators.skew import dimension_join
 from canvass.plans import defaults
 from canvass.session import fresh_path
 from canvass.sources.crm import Crm
@@ -110,7 +111,7 @@ def open_delay_buckets(crm: Crm) -> DataFrame:
     sent = crm.mailings.where(F.col("sent_at").isNotNull()).select(
         F.col("id").alias("mailing_id"), "sent_at")
     clean = distinct_opens(crm.opens.select("id", "mailing_id", "created_at"))
-    joined = clean.join(sent, "mailing_id", "inner")
+    joined = dimension_join(clean, sent, "mailing_id", "inner")
     # Wall-clock difference as a day-time interval: no time zone involved.
     delay = F.col("created_at") - F.col("sent_at")
     zero, hour = F.expr("INTERVAL '0' SECOND"), F.expr("INTERVAL '1' HOUR")

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from canvass.functions.rules import deployment_type, settled_payments
 from canvass.functions.time import minus_days, to_datetime, ts_lit, week_range_bounds, week_start
+from canvass.operators.skew import dimension_join
 from canvass.operators.window import lag_over_order, percent_growth
 from canvass.plans import defaults
 from canvass.plans.mailings import emails_sent_total
@@ -88,11 +89,11 @@ def donation_summary(crm: Crm, start: date = defaults.YEAR_START, end: date = de
     # Actions count per (user, mailing); a mailing id with no mailings row
     # joins nothing, so it falls into the NULL-mailing group.
     acts = crm.actions.select("user_id", "mailing_id")
-    acts = acts.join(mails.select(F.col("mailing_id").alias("__known")),
-                     F.col("mailing_id") == F.col("__known"), "left")
+    known = mails.select("mailing_id", F.col("mailing_id").alias("__known"))
+    acts = dimension_join(acts, known, "mailing_id", "left")
     acts = acts.groupBy("user_id", F.col("__known").alias("mailing_id")).agg(
         F.count("*").alias("w_act"))
-    acted = acts.join(mailing_dim, "mailing_id", "left")
+    acted = dimension_join(acts, mailing_dim, "mailing_id", "left")
 
     plans = crm.recurring_plans.groupBy(
         F.col("order_id").alias("donation_id"), F.col("status").alias("plan_status"),

@@ -72,3 +72,11 @@ def test_propensity_beats_chance_on_holdout(spark, sf001):
     ranks = np.argsort(np.argsort(np.concatenate([pos, neg]))) + 1
     auc = (ranks[:len(pos)].sum() - len(pos) * (len(pos) + 1) / 2) / (len(pos) * len(neg))
     assert auc >= 0.58
+
+
+def test_hot_key_is_split_without_changing_components(spark):
+    # One key shared by 120 records, plus a chain hanging off one of them.
+    edges = [(i, "hot") for i in range(1, 121)] + [(120, "a"), (500, "a"), (500, "b"), (501, "b")]
+    df = spark.createDataFrame(edges, "node long, key string")
+    got = {r.node: r.component for r in connected_components(df, rows_per_task=20).collect()}
+    assert got == {n: 1 for n in list(range(1, 121)) + [500, 501]}

@@ -49,3 +49,16 @@ def test_dense_ids_are_consecutive_in_byte_order(spark):
     got = [(r.w, r.id) for r in dense_ids(df, "w", partitions=3).orderBy("id").collect()]
     expected = sorted({w for w in words if w is not None}, key=lambda s: s.encode("utf-8"))
     assert got == [(w, i + 1) for i, w in enumerate(expected)]
+
+
+def test_salted_join_equals_plain_join(spark):
+    from canvass.operators.skew import dimension_join, salted_join
+    # Key 1 holds most rows and is split over several buckets.
+    large = spark.createDataFrame([(1 if i % 4 else i % 7, i) for i in range(400)], "k long, v long")
+    keyed = spark.createDataFrame([(k, f"name{k}") for k in range(0, 6)], "k long, name string")
+    plain = sorted(map(tuple, large.join(keyed, "k", "left").collect()), key=str)
+    salted = sorted(map(tuple, salted_join(large, keyed, "k", "left", rows_per_task=50)
+                        .select("k", "v", "name").collect()), key=str)
+    assert salted == plain
+    both = dimension_join(large, keyed, "k", "inner", broadcast_rows=2, rows_per_task=50)
+    assert both.count() == large.join(keyed, "k").count()
