@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.functions.rules import deployment_type, settled_payment
+from canvass.functions.rules import deployment_type, settled_payment, settled_payments
 from canvass.functions.time import minus_days, to_datetime, ts_lit, year_bounds
 from canvass.operators.skew import dimension_join
 from canvass.plans import defaults
@@ -171,6 +171,39 @@ def page_action_counts(crm: Crm) -> DataFrame:
         F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"))
 
 
+def campaigner_scorecard(crm: Crm) -> DataFrame:
+    """Per campaigner: mailings authored, mailings sent and their expected
+    recipients, distinct open events of those mailings, and settled money
+    attributed through the action that took the gift."""
+    mails = crm.mailings.select(F.col("id").alias("mailing_id"), "campaigner_id", "status",
+                                "expected_send_count")
+    authored = mails.groupBy("campaigner_id").agg(
+        F.count("*").alias("mailings"),
+        F.count_if(F.col("status") == "sent").alias("sent_mailings"),
+        F.sum(F.when(F.col("status") == "sent", F.col("expected_send_count")))
+        .cast("bigint").alias("expected_sends"))
+    owners = mails.select("mailing_id", "campaigner_id")
+    opens = dimension_join(distinct_opens(crm.opens.select("id", "mailing_id")), owners,
+                           "mailing_id").groupBy("campaigner_id").agg(
+        F.count("*").alias("open_events"))
+    gifts = settled_payments(crm.donations.where(F.col("action_id").isNotNull()), crm.payments)
+    acts = crm.actions.where(F.col("mailing_id").isNotNull()).select(
+        F.col("id").alias("action_id"), "mailing_id")
+    money = dimension_join(gifts.join(acts, "action_id"), owners, "mailing_id").groupBy(
+        "campaigner_id").agg(F.sum("amount").alias("settled_amount"))
+    staff = crm.campaigners.select("campaigner_id", "first_name", "last_name", "team")
+    out = (staff.join(authored, "campaigner_id", "left").join(opens, "campaigner_id", "left")
+           .join(money, "campaigner_id", "left"))
+    zero = F.lit(0).cast("bigint")
+    return out.select(
+        "campaigner_id", "first_name", "last_name", "team",
+        F.coalesce("mailings", zero).alias("mailings"),
+        F.coalesce("sent_mailings", zero).alias("sent_mailings"),
+        F.coalesce("expected_sends", zero).alias("expected_sends"),
+        F.coalesce("open_events", zero).alias("open_events"),
+        F.coalesce("settled_amount", F.lit(0)).cast("decimal(18,2)").alias("settled_amount"))
+
+
 # Jobs over a data folder -------------------------------------------------
 
 def run_mailing_open_stats(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -> DataFrame:
@@ -211,6 +244,10 @@ def run_page_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_action_counts(Crm(spark, data_dir))
 
 
+def run_campaigner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaigner_scorecard(Crm(spark, data_dir))
+
+
 # Reference SQL (DuckDB).
 
 MAILING_OPEN_STATS_SQL = """
@@ -289,3 +326,24 @@ SELECT page_id, count(*) AS actions,
        min(created_at) AS first_at, max(created_at) AS last_at
 FROM actions GROUP BY page_id
 """
+
+CAMPAIGNER_SCORECARD_SQL = """
+WITH a AS (SELECT campaigner_id, count(*) AS mailings,
+                  count(*) FILTER (WHERE status = 'sent') AS sent_mailings,
+                  sum(CASE WHEN status = 'sent' THEN expected_send_count END)::BIGINT AS expected_sends
+           FROM mailings GROUP BY 1),
+o AS (SELECT m.campaigner_id, count(DISTINCT o.id) AS open_events
+      FROM opens o JOIN mailings m ON m.id = o.mailing_id GROUP BY 1),
+g AS (SELECT m.campaigner_id, sum(p.amount) AS settled_amount
+      FROM payments p JOIN donations d ON d.id = p.order_id
+      JOIN actions ac ON ac.id = d.action_id JOIN mailings m ON m.id = ac.mailing_id
+      WHERE p.status = 'completed' AND p.type IN ('sale', 'credit') AND p.amount > 0
+        AND p.success = 1 AND d.status = 'completed'
+      GROUP BY 1)
+SELECT c.campaigner_id, c.first_name, c.last_name, c.team,
+       coalesce(a.mailings, 0) AS mailings, coalesce(a.sent_mailings, 0) AS sent_mailings,
+       coalesce(a.expected_sends, 0) AS expected_sends, coalesce(o.open_events, 0) AS open_events,
+       coalesce(g.settled_amount, 0)::DECIMAL(18,2) AS settled_amount
+FROM campaigners c LEFT JOIN a USING (campaigner_id) LEFT JOIN o USING (campaigner_id)
+LEFT JOIN g USING (campaigner_id)
+"""
