@@ -73,3 +73,40 @@ def test_upsert_result_follows_the_rule(spark, tmp_path_factory, dest, src):
         if top is None or max(src.values()) > top:
             want.update({k: v for k, v in src.items() if top is None or v >= top})
     assert got == want
+
+
+def _rule_in_python(email):
+    if email is None or not email[:1].isascii() or not email[:1].isalpha():
+        return False
+    if email.lower().endswith(".con"):
+        return False
+    return not any(ch in email for ch in "&=+<>,-")
+
+
+@SETTINGS
+@given(emails=st.lists(st.one_of(st.none(), st.text(
+    alphabet=st.sampled_from(list("abcXYZ019@.-+&=<>, éo")), max_size=10)), min_size=1,
+    max_size=10))
+def test_plausible_email_matches_python(spark, emails):
+    from canvass.functions.rules import plausible_email
+    df = spark.createDataFrame([(e,) for e in emails], "email string")
+    got = [bool(r.ok) for r in df.select(F.coalesce(plausible_email(), F.lit(False)).alias("ok"))
+           .collect()]
+    assert got == [_rule_in_python(e) for e in emails]
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from canvass.plans import summary, tables
+    from canvass.sources.crm import Crm
+    from .oracle import rows_of_df
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    outs = []
+    try:
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            crm = Crm(spark, sf001)
+            outs.append((rows_of_df(summary.donation_summary(crm)),
+                         rows_of_df(tables.assign_email_ids(crm.supporters))))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert outs[0] == outs[1]
