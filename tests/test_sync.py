@@ -5,7 +5,6 @@ import os
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from canvass.plans import sync
 from canvass.plans.tables import rename_reserved
