@@ -22,9 +22,10 @@ from canvass.session import fresh_path
 from canvass.sources.crm import Crm
 from canvass.sources.versioned import VersionedTable
 
-# Distinct-id counts above this many per mailing are estimated with this
-# relative standard deviation by the approximate opener count.
+# Relative standard deviation of the approximate opener count's sketch.
 APPROX_RSD = 0.01
+# Mailings estimated below this many openers are counted exactly.
+EXACT_BELOW = 10000
 
 
 def distinct_opens(opens: DataFrame) -> DataFrame:
@@ -125,15 +126,31 @@ def open_delay_buckets(crm: Crm) -> DataFrame:
         F.count_if(d >= week).alias("later")))
 
 
-def approx_distinct_openers_by_mailing(crm: Crm, rsd: float = APPROX_RSD) -> DataFrame:
-    """HyperLogLog estimate of distinct openers per mailing, plus exact rows.
+def approx_distinct_openers_by_mailing(crm: Crm, rsd: float = APPROX_RSD,
+                                       exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Estimated distinct openers per mailing, plus exact open rows.
 
-    One pass, no shuffle of user ids: each map task ships a sketch per
-    mailing instead of the ids themselves.
+    A HyperLogLog sketch per mailing is built in one pass: map tasks ship a
+    sketch per mailing instead of user ids. Spark's sketch has no exact mode
+    for small sets, where a single register collision is already several
+    per cent of the count, so mailings whose estimate is under
+    ``exact_below`` are recounted exactly. That second pass shuffles only
+    the (mailing, user) pairs of those small mailings, reduced on each map
+    task first; the large mailings, the national send among them, keep the
+    estimate, whose relative standard error is ``rsd``.
     """
-    return crm.opens.groupBy("mailing_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("approx_openers"),
+    sketch = crm.opens.groupBy("mailing_id").agg(
+        F.approx_count_distinct("user_id", rsd).alias("estimate"),
         F.count("*").alias("open_rows"))
+    small = sketch.where(F.col("estimate") < exact_below).select("mailing_id")
+    pairs = (dimension_join(crm.opens.select("mailing_id", "user_id")
+                            .where(F.col("user_id").isNotNull()), small, "mailing_id")
+             .distinct())
+    exact = pairs.groupBy("mailing_id").agg(F.count("*").alias("exact"))
+    out = sketch.join(exact, "mailing_id", "left")
+    value = F.when(F.col("estimate") < exact_below, F.coalesce("exact", F.lit(0))).otherwise(
+        F.col("estimate"))
+    return out.select("mailing_id", value.cast("bigint").alias("approx_openers"), "open_rows")
 
 
 def emails_sent_total(crm: Crm, year: int = defaults.REPORT_YEAR) -> DataFrame:
