@@ -125,3 +125,26 @@ def test_approx_openers_within_five_percent(spark, sf01, odd):
         for r in rows:
             assert r.open_rows == r.rows
             assert abs(r.approx_openers - r.exact) <= 0.05 * r.exact
+
+
+def test_weekly_quantiles_fall_in_the_allowed_positions(spark, sf01, odd):
+    import math
+    from canvass.plans import fundraising
+    from canvass.sources.crm import Crm
+    for data_dir in (sf01, odd):
+        crm = Crm(spark, data_dir)
+        got = {r.week_start: r for r in fundraising.approx_gift_quantiles_weekly(crm).collect()}
+        gifts = fundraising.settled_payments(crm.donations, crm.payments).select(
+            fundraising.week_start("donation_created_at").alias("w"), "amount")
+        weeks = {}
+        for r in gifts.collect():
+            weeks.setdefault(r.w, []).append(r.amount)
+        assert set(got) == set(weeks)
+        for w, amounts in weeks.items():
+            amounts.sort()
+            n = len(amounts)
+            assert got[w].gift_count == n
+            for q, value in ((0.5, got[w].p50), (0.9, got[w].p90)):
+                lo = max(1, math.floor(n * (q - 0.01)))
+                hi = min(n, math.ceil(n * (q + 0.01)))
+                assert value in amounts[lo - 1:hi], (w, q, value)
