@@ -18,7 +18,7 @@ from canvass.functions.rules import deployment_type, settled_payment, settled_pa
 from canvass.functions.time import minus_days, to_datetime, ts_lit, year_bounds
 from canvass.operators.skew import dimension_join
 from canvass.plans import defaults
-from canvass.session import fresh_path
+from canvass.session import fresh_path, work_dir
 from canvass.sources.crm import Crm
 from canvass.sources.versioned import VersionedTable
 
@@ -139,9 +139,11 @@ def approx_distinct_openers_by_mailing(crm: Crm, rsd: float = APPROX_RSD,
     task first; the large mailings, the national send among them, keep the
     estimate, whose relative standard error is ``rsd``.
     """
+    work_dir(crm.spark)
+    # One row per mailing, read three times below: checkpointed once.
     sketch = crm.opens.groupBy("mailing_id").agg(
         F.approx_count_distinct("user_id", rsd).alias("estimate"),
-        F.count("*").alias("open_rows"))
+        F.count("*").alias("open_rows")).checkpoint(eager=True)
     small = sketch.where(F.col("estimate") < exact_below).select("mailing_id")
     pairs = (dimension_join(crm.opens.select("mailing_id", "user_id")
                             .where(F.col("user_id").isNotNull()), small, "mailing_id")
