@@ -100,3 +100,11 @@ def test_wall_clock_helpers_ignore_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
     from datetime import date
     assert row.h == datetime(2024, 3, 10, 2, 0) and row.d == date(2024, 1, 1)
+
+
+def test_command_line_lists_jobs(capsys):
+    from canvass.__main__ import jobs, main
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert "inactive_subscribers" in listed and "donation_summary" in listed
+    assert set(listed) == set(jobs())
