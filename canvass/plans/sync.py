@@ -179,7 +179,11 @@ def sync_append(source: DataFrame, dest_root: str, key: str, distinct_check: boo
     dest_key = safe_name(key)
     layout = (safe_name(distkey) if distkey else None, safe_name(sortkey) if sortkey else None)
     current = table.read()
-    top = current.agg(F.max(dest_key)).first()[0] if current is not None else None
+    before = 0
+    top = None
+    if current is not None:
+        stats = current.agg(F.count("*").alias("n"), F.max(dest_key).alias("top")).first()
+        before, top = stats["n"], stats["top"]
     if top is not None:
         rows = rows.where(F.col(dest_key) > F.lit(top))
     if current is None:
@@ -189,7 +193,7 @@ def sync_append(source: DataFrame, dest_root: str, key: str, distinct_check: boo
         table.append(with_layout(conform(rows, current.schema), *layout))
         action = "appended"
     src_n, dest_n = _counts(source, table, source_rows)
-    copied = dest_n - (current.count() if current is not None else 0)
+    copied = dest_n - before
     return SyncStatus(names[0], names[1], "append", action, src_n, dest_n, copied,
                       src_n == dest_n)
 

@@ -170,3 +170,11 @@ def test_jdbc_url_check():
     assert check_url("jdbc:postgresql://host/db")
     with pytest.raises(ValueError):
         check_url("jdbc:oracle:thin:@host")
+
+
+def test_append_reports_copied_rows(spark, scratch):
+    root = os.path.join(scratch, "dest")
+    VersionedTable(spark, root).replace(rename_reserved(people(spark, [(1, "a", 1, t(1))])))
+    src = people(spark, [(1, "a", 1, t(1)), (5, "e", 5, t(2)), (6, "f", 6, t(2))])
+    status = sync.sync_append(src, root, "id")
+    assert (status.rows_copied, status.dest_rows, status.counts_match) == (2, 3, True)
