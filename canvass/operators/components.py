@@ -49,8 +49,8 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
         updated = labels.join(offered, "n", "left").select(
             "n", F.least("label", F.coalesce("offer", "label")).alias("label"),
             (F.col("offer") < F.col("label")).alias("__moved")).checkpoint(eager=True)
-        moved = updated.where(F.col("__moved")).limit(1).count()
+        settled = updated.where(F.col("__moved")).isEmpty()
         labels = updated.drop("__moved")
-        if moved == 0:
+        if settled:
             return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
     raise NotConverged(f"components did not settle within {max_rounds} rounds")
