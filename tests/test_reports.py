@@ -320,3 +320,16 @@ def test_daily_volume_matches_brute_force(spark, sf01):
                                       o + (c if kind not in ("none", "quarantine", "reject") else 0),
                                       files)
     assert got == {k: (*v[:4], len(v[4])) for k, v in want.items()}
+
+
+def test_repeated_member_name_keeps_the_first(spark, scratch):
+    # Made-up archive with two members of the same name.
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("r.xml", SAMPLE)
+        z.writestr("r.xml", SAMPLE.replace("Mail &amp; Co", "Other Org"))
+    raw = buf.getvalue()
+    files = spark.createDataFrame([("in/dup.zip", datetime(2024, 1, 1), len(raw), raw)],
+                                  "path string, modified_at timestamp_ntz, length bigint, content binary")
+    rows = reports.ingest_reports(spark, files, os.path.join(scratch, "t")).collect()
+    assert [(r.source_file, r.orgname) for r in rows] == [("in/dup.zip#r.xml", "Mail &amp; Co")]
