@@ -9,13 +9,13 @@ absorbs the hot national mailing and the staff accounts that open everything.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.functions.rules import deployment_type, settled_payment, settled_payments
-from canvass.functions.time import minus_days, to_datetime, ts_lit, year_bounds
+from canvass.functions.time import minus_days, to_datetime, ts_lit
 from canvass.operators.skew import dimension_join
 from canvass.plans import defaults
 from canvass.session import fresh_path, work_dir
@@ -155,12 +155,13 @@ def approx_distinct_openers_by_mailing(crm: Crm, rsd: float = APPROX_RSD,
     return out.select("mailing_id", value.cast("bigint").alias("approx_openers"), "open_rows")
 
 
-def emails_sent_total(crm: Crm, year: int = defaults.REPORT_YEAR) -> DataFrame:
-    """Expected recipients of mailings created from 1 January to 31 December
-    at midnight, inclusive."""
-    lo, hi = year_bounds(year)
-    last = datetime(year, 12, 31)
-    return (crm.mailings.where(F.col("created_at").between(ts_lit(lo), ts_lit(last)))
+def emails_sent_total(crm: Crm, start: date = defaults.YEAR_START,
+                      end: date = defaults.YEAR_END) -> DataFrame:
+    """Expected recipients of mailings created from ``start`` to ``end``,
+    both compared as midnight timestamps and inclusive (mailings later on
+    the end day are out)."""
+    lo, hi = to_datetime(start), to_datetime(end)
+    return (crm.mailings.where(F.col("created_at").between(ts_lit(lo), ts_lit(hi)))
             .agg(F.sum("expected_send_count").cast("bigint").alias("emails_sent")))
 
 

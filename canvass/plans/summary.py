@@ -154,7 +154,7 @@ def dollars_per_email(crm: Crm, start: date = defaults.YEAR_START,
     """Each summary row with ``dollars_per_email``: its raised amount over the
     year's total expected recipients (a one-value scalar subquery)."""
     summary = donation_summary(crm, start, end, **kwargs)
-    total = emails_sent_total(crm, start.year).select("emails_sent").scalar()
+    total = emails_sent_total(crm, start, end).select("emails_sent").scalar()
     return summary.withColumn(
         "dollars_per_email",
         F.when(total != 0, F.col("fundraiser_sum").cast("double") / total))

@@ -28,13 +28,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Crm:
-    """Lazy accessors for the CRM tables under one folder."""
+    """Lazy accessors for the CRM tables under one folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``overrides`` replaces tables by name, for example the deduplicated
+    open table written once by a daily pipeline and then read by every
+    report.
+    """
+
+    def __init__(self, spark: SparkSession, root: str,
+                 overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
+        self.overrides = dict(overrides or {})
 
     def table(self, name: str) -> DataFrame:
+        if name in self.overrides:
+            return self.overrides[name]
         return read_table(self.spark, self.root, name)
 
     @cached_property

@@ -59,3 +59,11 @@ def test_donor_period_laws(crm):
 def test_identity_numbers_have_no_gaps(crm):
     ids = sorted(r.id for r in tables.assign_email_ids(crm.supporters).collect())
     assert ids == list(range(1, len(ids) + 1))
+
+
+def test_clean_open_table_can_replace_the_export(spark, sf001):
+    raw = Crm(spark, sf001)
+    clean = Crm(spark, sf001, overrides={"opens": mailings.opens_dedup(raw)})
+    assert clean.opens.count() == raw.opens.select("id").distinct().count()
+    assert (sorted(map(tuple, mailings.daily_opens(clean).collect()))
+            == sorted(map(tuple, mailings.daily_opens(raw).collect())))
