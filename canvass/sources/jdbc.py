@@ -7,6 +7,8 @@ returned DataFrame are pushed into each query's WHERE clause.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # URL prefixes of the databases the sync jobs talk to.
@@ -48,3 +50,46 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",
     for key, value in (properties or {}).items():
         writer = writer.option(key, value)
     writer.mode(mode).save()
+
+
+def upsert_statements(table: str, staging: str, keys: list[str],
+                      columns: list[str]) -> list[str]:
+    """SQL that replaces ``table`` rows by key with the staged rows: delete
+    the matching keys, then insert the staged rows."""
+    match = " AND ".join(f"s.{k} = {table}.{k}" for k in keys)
+    cols = ", ".join(columns)
+    return [f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {match})",
+            f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging}"]
+
+
+def upsert_jdbc(df: DataFrame, url: str, table: str, keys: list[str],
+                properties: dict[str, str] | None = None, batch_size: int = 10000) -> None:
+    """Upsert ``df`` into a database table by ``keys``.
+
+    Spark's JDBC writer cannot merge, so the rows are first written in
+    parallel to a staging table; then, over one connection, the matching
+    keys are deleted and the staged rows inserted in a single transaction,
+    and the staging table this call created is dropped. Only SQL text goes
+    through the driver, never rows.
+    """
+    staging = f"{table}_staging_{uuid.uuid4().hex[:8]}"
+    write_jdbc(df, url, staging, mode="overwrite", properties=properties, batch_size=batch_size)
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    props = jvm.java.util.Properties()
+    for key, value in (properties or {}).items():
+        props.setProperty(key, value)
+    conn = jvm.java.sql.DriverManager.getConnection(url, props)
+    try:
+        conn.setAutoCommit(False)
+        statement = conn.createStatement()
+        for sql in upsert_statements(table, staging, keys, df.columns):
+            statement.executeUpdate(sql)
+        conn.commit()
+        conn.setAutoCommit(True)
+        statement.executeUpdate(f"DROP TABLE {staging}")
+    except Exception:
+        conn.rollback()
+        raise
+    finally:
+        conn.close()

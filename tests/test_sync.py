@@ -178,3 +178,13 @@ def test_append_reports_copied_rows(spark, scratch):
     src = people(spark, [(1, "a", 1, t(1)), (5, "e", 5, t(2)), (6, "f", 6, t(2))])
     status = sync.sync_append(src, root, "id")
     assert (status.rows_copied, status.dest_rows, status.counts_match) == (2, 3, True)
+
+
+def test_jdbc_upsert_statements():
+    from canvass.sources.jdbc import upsert_statements
+    delete, insert = upsert_statements("crm.people", "crm.people_staging", ["id", "list_id"],
+                                       ["id", "list_id", "name"])
+    assert delete == ("DELETE FROM crm.people WHERE EXISTS (SELECT 1 FROM crm.people_staging s "
+                      "WHERE s.id = crm.people.id AND s.list_id = crm.people.list_id)")
+    assert insert == ("INSERT INTO crm.people (id, list_id, name) "
+                      "SELECT id, list_id, name FROM crm.people_staging")
