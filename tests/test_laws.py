@@ -67,3 +67,13 @@ def test_clean_open_table_can_replace_the_export(spark, sf001):
     assert clean.opens.count() == raw.opens.select("id").distinct().count()
     assert (sorted(map(tuple, mailings.daily_opens(clean).collect()))
             == sorted(map(tuple, mailings.daily_opens(raw).collect())))
+
+
+def test_dollars_per_email_divides_by_the_year_total(spark, sf001):
+    from canvass.plans import summary
+    crm = Crm(spark, sf001)
+    total = mailings.emails_sent_total(crm).first().emails_sent
+    rows = summary.dollars_per_email(crm).collect()
+    assert rows and total
+    for r in rows:
+        assert abs(r.dollars_per_email - float(r.fundraiser_sum) / total) < 1e-12

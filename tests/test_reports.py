@@ -333,3 +333,50 @@ def test_repeated_member_name_keeps_the_first(spark, scratch):
                                   "path string, modified_at timestamp_ntz, length bigint, content binary")
     rows = reports.ingest_reports(spark, files, os.path.join(scratch, "t")).collect()
     assert [(r.source_file, r.orgname) for r in rows] == [("in/dup.zip#r.xml", "Mail &amp; Co")]
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf01"])
+def test_unauthenticated_and_reporters_match_brute_force(spark, request, dataset):
+    from datetime import date, timedelta
+    data_dir = request.getfixturevalue(dataset)
+    records = brute_chosen_records(data_dir)
+    failing = {}
+    for rec in records:
+        if rec["dkim"] is None or rec["spf"] is None or "pass" in (rec["dkim"], rec["spf"]):
+            continue
+        day = date(1970, 1, 1) + timedelta(days=rec["begin"] // 86400)
+        n, files, days = failing.get(rec["ip"], (0, set(), []))
+        files.add(rec["source"])
+        failing[rec["ip"]] = (n + (rec["count"] or 0), files, days + [day])
+    got = {r.source_ip: (r.failing_messages, r.reports, r.first_day, r.last_day)
+           for r in reports.unauthenticated_senders(Crm(spark, data_dir)).collect()}
+    assert got == {ip: (n, len(f), min(d), max(d)) for ip, (n, f, d) in failing.items()}
+    per_org = {}
+    for rec in records:
+        org = rec["key"][0]
+        recs, msgs, files = per_org.get(org, (0, 0, set()))
+        files.add(rec["source"])
+        per_org[org] = (recs + 1, msgs + (rec["count"] or 0), files)
+    got = {r.org_name: (r.records, r.messages) for r in
+           reports.reporter_summary(Crm(spark, data_dir)).collect() if r.records}
+    assert got == {org: (n, m) for org, (n, m, _) in per_org.items()}
+
+
+def test_expand_and_decode_match_zipfile(spark, sf01):
+    got = sorted((r.archive, r.member_index, r.member, bytes(r.content) if r.content else None)
+                 for r in reports.expand_archives(Crm(spark, sf01)).collect())
+    want = []
+    for row in pq.read_table(os.path.join(sf01, "report_files.parquet")).to_pylist():
+        if not row["path"].endswith(".zip"):
+            continue
+        try:
+            with zipfile.ZipFile(io.BytesIO(row["content"])) as z:
+                want += [(row["path"], i, info.filename, z.read(info))
+                         for i, info in enumerate(z.infolist())]
+        except Exception:
+            want.append((row["path"], None, None, None))
+    assert got == sorted(want, key=lambda t: (t[0], t[1] if t[1] is not None else -1))
+    decoded = {r.source_file: (r.text, r.n_bytes)
+               for r in reports.decode_documents(Crm(spark, sf01)).collect()}
+    for source, text in brute_documents(sf01):
+        assert decoded[source][0] == text
