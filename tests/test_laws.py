@@ -77,3 +77,13 @@ def test_dollars_per_email_divides_by_the_year_total(spark, sf001):
     assert rows and total
     for r in rows:
         assert abs(r.dollars_per_email - float(r.fundraiser_sum) / total) < 1e-12
+
+
+def test_opens_dedup_writes_a_table(spark, sf001, scratch):
+    import os
+    from canvass.sources.versioned import VersionedTable
+    root = os.path.join(scratch, "opens_clean")
+    out = mailings.run_opens_dedup(spark, sf001, root)
+    table = VersionedTable(spark, root)
+    assert table.exists() and len(table.committed_versions()) == 1
+    assert out.count() == out.select("id").distinct().count() == table.read().count()

@@ -380,3 +380,10 @@ def test_expand_and_decode_match_zipfile(spark, sf01):
                for r in reports.decode_documents(Crm(spark, sf01)).collect()}
     for source, text in brute_documents(sf01):
         assert decoded[source][0] == text
+
+
+def test_stream_ingest_job_equals_batch_ingest(spark, sf001):
+    from canvass.streaming.feeds import run_report_stream_ingest
+    streamed = sorted(map(tuple, run_report_stream_ingest(spark, sf001).collect()))
+    batch = sorted(map(tuple, reports.run_ingest_reports(spark, sf001).collect()))
+    assert streamed == batch and len(batch) > 0
