@@ -188,3 +188,24 @@ def test_jdbc_upsert_statements():
                       "WHERE s.id = crm.people.id AND s.list_id = crm.people.list_id)")
     assert insert == ("INSERT INTO crm.people (id, list_id, name) "
                       "SELECT id, list_id, name FROM crm.people_staging")
+
+
+def test_full_refresh_layout_groups_and_orders_rows(spark, sf001, scratch):
+    from canvass.sources.crm import Crm
+    root = os.path.join(scratch, "dest")
+    donations = Crm(spark, sf001).donations
+    sync.sync_full(donations, root, "drop", distkey="user_id", sortkey="created_at")
+    path = VersionedTable(spark, root).current_path()
+    files = {}
+    for f in sorted(os.listdir(path)):
+        if f.endswith(".parquet"):
+            rows = spark.read.parquet(os.path.join(path, f)).select("user_id", "created_at").collect()
+            files[f] = [(r.user_id is not None, r.user_id or 0, r.created_at) for r in rows]
+    keys = [k for rows in files.values() for k in rows]
+    assert len(keys) == donations.count()
+    for rows in files.values():
+        assert rows == sorted(rows)
+    # Range partitioning: files cover disjoint, increasing key ranges.
+    spans = sorted((rows[0], rows[-1]) for rows in files.values() if rows)
+    for (_, end), (start, _) in zip(spans, spans[1:]):
+        assert end <= start
