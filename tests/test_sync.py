@@ -5,6 +5,7 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from canvass.plans import sync
 from canvass.plans.tables import rename_reserved
@@ -209,3 +210,19 @@ def test_full_refresh_layout_groups_and_orders_rows(spark, sf001, scratch):
     spans = sorted((rows[0], rows[-1]) for rows in files.values() if rows)
     for (_, end), (start, _) in zip(spans, spans[1:]):
         assert end <= start
+
+
+def test_failed_write_leaves_table_and_rerun_converges(spark, scratch):
+    root = os.path.join(scratch, "dest")
+    VersionedTable(spark, root).replace(rename_reserved(people(spark, [(1, "a", 1, t(1))])))
+    before = VersionedTable(spark, root).current_path()
+    good = people(spark, [(i, f"n{i}", i, t(2)) for i in range(1, 40)]).repartition(4)
+    # The job fails part-way: one row raises while the others are written.
+    broken = good.withColumn("name", F.when(F.col("id") == 33, F.raise_error(F.lit("stop")))
+                             .otherwise(F.col("name")))
+    with pytest.raises(Exception):
+        sync.sync_upsert(broken, root, "id", "updated_at")
+    assert VersionedTable(spark, root).current_path() == before
+    assert rows_of(VersionedTable(spark, root).read().select("id")) == [(1,)]
+    sync.sync_upsert(good, root, "id", "updated_at")
+    assert VersionedTable(spark, root).read().count() == 39
