@@ -183,6 +183,28 @@ def active_recurring_donors(crm: Crm, account: str = defaults.RECURRING_ACCOUNT)
         F.round(F.sum("amount"), 0).cast(MONEY).alias("recurring_donor_amount"))
 
 
+def recurring_revenue_monthly(crm: Crm) -> DataFrame:
+    """Monthly value of active recurring plans per payment account.
+
+    Plans with status exactly 'active' are summed per account and period
+    (exact decimal sums), then weekly totals are scaled by 52/12 and yearly
+    ones by 1/12; the monthly value is rounded to cents. Plans with another
+    period are counted in ``plans`` but add no value.
+    """
+    active = crm.recurring_plans.where(F.col("status") == "active")
+    per = F.col("period")
+
+    def total(period):
+        return F.coalesce(F.sum(F.when(per == period, F.col("amount"))), F.lit(0))
+
+    by_account = active.groupBy("account").agg(
+        F.count("*").alias("plans"), total("months").alias("__m"), total("weeks").alias("__w"),
+        total("years").alias("__y"))
+    monthly = F.col("__m") + F.col("__w") * 52 / 12 + F.col("__y") / 12
+    return by_account.select("account", "plans",
+                             F.round(monthly, 2).cast(MONEY).alias("monthly_amount"))
+
+
 def approx_gift_quantiles_weekly(crm: Crm, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
     """Per week of all time: exact gift count and approximate median and 90th
     percentile of settled payment amounts (one sketch per week and task)."""
@@ -270,6 +292,10 @@ def run_active_recurring_donors(spark: SparkSession, data_dir: str) -> DataFrame
     return active_recurring_donors(Crm(spark, data_dir))
 
 
+def run_recurring_revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recurring_revenue_monthly(Crm(spark, data_dir))
+
+
 def run_approx_gift_quantiles_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_gift_quantiles_weekly(Crm(spark, data_dir))
 
@@ -421,3 +447,13 @@ FROM locations
 WHERE longitude IS NOT NULL AND latitude IS NOT NULL AND NOT (longitude = 0 AND latitude = 0)
 GROUP BY 1, 2
 """
+
+RECURRING_REVENUE_MONTHLY_SQL = """
+WITH a AS (
+  SELECT account, count(*) AS plans,
+         coalesce(sum(amount) FILTER (WHERE period = 'months'), 0) AS m,
+         coalesce(sum(amount) FILTER (WHERE period = 'weeks'), 0) AS w,
+         coalesce(sum(amount) FILTER (WHERE period = 'years'), 0) AS y
+  FROM recurring_plans WHERE status = 'active' GROUP BY account)
+SELECT account, plans, round(m + w * 52 / 12 + y / 12, 2)::DECIMAL(18,2) AS monthly_amount FROM a
+"""
