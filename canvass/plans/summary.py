@@ -1,8 +1,8 @@
 """The wide weekly donor, mailing and campaigner summary table.
 
-The table is defined as a join chain starting from supporters,
-left joins to locations, actions, the action's mailing, its campaigner, the
-supporter's donations, their payments, recurring plans, subject lines and
+The table is defined by a chain of left joins from supporters to their
+locations, actions, the action's mailing, its campaigner, the supporter's
+donations, their payments, recurring plans, subject lines and
 opens of the last 30 days of that mailing (by any user), filtered to settled
 payments in the week range and grouped by 18 keys, some of them not output.
 Because donations join on the user rather than the action, and opens on the
