@@ -11,6 +11,9 @@ The package is a set of functions from DataFrames to DataFrames:
   report ingestion, table replication and data-quality checks.
 * ``streaming`` holds the Structured Streaming versions of the open,
   payment and report feeds.
+
+``python -m canvass --list`` lists the jobs; ``python -m canvass <job>
+<data_dir>`` runs one.
 """
 
 __version__ = "0.1.0"
