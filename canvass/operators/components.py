@@ -1,18 +1,11 @@
-"""Connected components of records linked through shared keys.
-
-Records and keys form a bipartite graph: a record is linked to every key it
-holds, and two records are connected when a chain of shared keys joins
-them. Components are found by min-label propagation: every record starts
-with its own id as label; each round a key takes the smallest label among
-its records and every record takes the smallest label among its keys. After
-as many rounds as the longest chain, each record holds the smallest id of
-its component.
-
-No pairs are ever built within a key (a key shared by a third of all
-records costs one row per record, not the square of that), the per-key and
-per-record minima are partial aggregations, and each round's labels are
-checkpointed to the shared checkpoint folder so the lineage stays short and
-a lost executor recomputes one round, not all of them.
+"""Connected components by star contraction.
+
+Two steps alternate. In the first, every node points its larger neighbours at
+the smallest node it knows; in the second, its smaller ones and itself. The
+number of rounds grows with the logarithm of the longest chain, not with its
+length, and the number of links never grows. Minima are partial aggregations
+and go back to the links in a join, which adaptive execution splits where one
+node has very many links. Each round is checkpointed to the shared folder.
 """
 
 from __future__ import annotations
@@ -20,37 +13,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canvass.operators.skew import ROWS_PER_TASK, hot_keys, salted_join
 from canvass.session import work_dir
 
 
-class NotConverged(RuntimeError):
-    pass
-
-
-def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
-                         max_rounds: int = 100, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def _pointed(pairs: DataFrame) -> DataFrame:
+    """Pairs ``u, v`` with ``m``, the smallest node among u and its partners."""
+    smallest = pairs.groupBy("u").agg(F.min("v").alias("m"))
+    return pairs.join(smallest, "u").withColumn("m", F.least("u", "m"))
+
+
+def _contracted(links: DataFrame) -> DataFrame:
+    """One round over links ``hi, lo`` with hi > lo."""
+    down = links.select(F.col("hi").alias("u"), F.col("lo").alias("v"))
+    both = _pointed(down.unionAll(down.select(F.col("v").alias("u"), F.col("u").alias("v"))))
+    large = both.where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    small = _pointed(large).select(F.explode(F.array(
+        F.struct(F.col("u").alias("hi"), F.col("m").alias("lo")),
+        F.struct(F.col("v").alias("hi"), F.col("m").alias("lo")))).alias("link"))
+    return small.select("link.*").where("hi > lo").distinct()
+
+
+def linked_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``(node, component)`` for every node linked to another one;
+    ``component`` is the smallest node of its component."""
+    work_dir(links.sparkSession)
+    links = links.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).where(
+        "hi > lo").distinct().checkpoint(eager=True)
+    state = None
+    while True:
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
+        if now == state:
+            break
+        state, links = now, _contracted(links).checkpoint(eager=True)
+    roots = links.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
+    return links.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionAll(roots)
+
+
+def connected_components(edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """``(node, component)`` for every node that shares a key with another
-    node; ``component`` is the smallest node id in its component."""
-    work_dir(edges.sparkSession)
-    links = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).where(
+    one. A node is linked to the smallest node of each of its keys, so a key
+    that many nodes share costs one link per node."""
+    held = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).where(
         F.col("n").isNotNull() & F.col("k").isNotNull()).distinct()
-    shared = links.groupBy("k").agg(F.count("*").alias("__members")).where(
-        F.col("__members") >= 2).select("k")
-    links = links.join(shared, "k", "left_semi").checkpoint(eager=True)
-    # Keys shared by very many records are split over salt buckets when the
-    # per-key labels are sent back to their records.
-    hot = hot_keys(links, "k", rows_per_task).checkpoint(eager=True)
-    labels = links.select("n").distinct().withColumn("label", F.col("n")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        per_key = links.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
-        offered = salted_join(links, per_key, "k", hot=hot).groupBy("n").agg(
-            F.min("kl").alias("offer"))
-        updated = labels.join(offered, "n", "left").select(
-            "n", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("__moved")).checkpoint(eager=True)
-        settled = updated.where(F.col("__moved")).isEmpty()
-        labels = updated.drop("__moved")
-        if settled:
-            return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
-    raise NotConverged(f"components did not settle within {max_rounds} rounds")
+    first = held.groupBy("k").agg(F.min("n").alias("first"))
+    found = linked_components(held.join(first, "k"), "n", "first")
+    return found.withColumnsRenamed({"node": node, "component": "component"})
