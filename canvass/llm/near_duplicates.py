@@ -29,7 +29,9 @@ from canvass.sources.crm import read_table
 SHINGLE = 5
 COORDINATES = 512
 BANDS, BAND_ROWS = 24, 6
-SIMILAR = 0.8
+#: Similarity of 0.8, less one and a half standard errors of the estimate from
+#: this many targets, so that few pairs at the limit are missed.
+SIMILAR = 0.8 - 1.5 * (0.8 * 0.2 / COORDINATES) ** 0.5
 #: Nodes of one band that are compared in one go. Larger bands are split by
 #: the next band, so that the most similar nodes stay together, and each part
 #: gets the band's first node, which ties the parts to each other.
