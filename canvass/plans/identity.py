@@ -23,9 +23,8 @@ def name_place_key(supporters: DataFrame):
     present = F.lit(True)
     for p in parts:
         present = present & p.isNotNull() & (p != "")
-    # A unit separator cannot occur in the trimmed parts, so joined keys of
-    # different records are equal only when every part is equal.
-    return F.when(present, F.concat_ws("\u001f", *parts))
+    # As JSON, keys are equal only when every part is equal.
+    return F.when(present, F.to_json(F.array(*parts)))
 
 
 def identity_links(supporters: DataFrame) -> DataFrame:

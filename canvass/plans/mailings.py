@@ -18,14 +18,12 @@ from canvass.functions.rules import deployment_type, settled_payment, settled_pa
 from canvass.functions.time import minus_days, to_datetime, ts_lit
 from canvass.operators.skew import dimension_join
 from canvass.plans import defaults
-from canvass.session import fresh_path, work_dir
+from canvass.session import fresh_path
 from canvass.sources.crm import Crm
 from canvass.sources.versioned import VersionedTable
 
-# Relative standard deviation of the approximate opener count's sketch.
-APPROX_RSD = 0.01
-# Mailings estimated below this many openers are counted exactly.
-EXACT_BELOW = 10000
+# Base-two logarithm of the opener sketch's size; its standard error is under 1%.
+SKETCH_BITS = 14
 
 
 def distinct_opens(opens: DataFrame) -> DataFrame:
@@ -126,33 +124,15 @@ def open_delay_buckets(crm: Crm) -> DataFrame:
         F.count_if(d >= week).alias("later")))
 
 
-def approx_distinct_openers_by_mailing(crm: Crm, rsd: float = APPROX_RSD,
-                                       exact_below: int = EXACT_BELOW) -> DataFrame:
+def approx_distinct_openers_by_mailing(crm: Crm, bits: int = SKETCH_BITS) -> DataFrame:
     """Estimated distinct openers per mailing, plus exact open rows.
 
-    A HyperLogLog sketch per mailing is built in one pass: map tasks ship a
-    sketch per mailing instead of user ids. Spark's sketch has no exact mode
-    for small sets, where a single register collision is already several
-    per cent of the count, so mailings whose estimate is under
-    ``exact_below`` are recounted exactly. That second pass shuffles only
-    the (mailing, user) pairs of those small mailings, reduced on each map
-    task first; the large mailings, the national send among them, keep the
-    estimate, whose relative standard error is ``rsd``.
+    One pass over the opens: map tasks ship a HyperLogLog sketch per mailing
+    instead of user ids, and small sets are counted almost exactly.
     """
-    work_dir(crm.spark)
-    # One row per mailing, read three times below: checkpointed once.
-    sketch = crm.opens.groupBy("mailing_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("estimate"),
-        F.count("*").alias("open_rows")).checkpoint(eager=True)
-    small = sketch.where(F.col("estimate") < exact_below).select("mailing_id")
-    pairs = (dimension_join(crm.opens.select("mailing_id", "user_id")
-                            .where(F.col("user_id").isNotNull()), small, "mailing_id")
-             .distinct())
-    exact = pairs.groupBy("mailing_id").agg(F.count("*").alias("exact"))
-    out = sketch.join(exact, "mailing_id", "left")
-    value = F.when(F.col("estimate") < exact_below, F.coalesce("exact", F.lit(0))).otherwise(
-        F.col("estimate"))
-    return out.select("mailing_id", value.cast("bigint").alias("approx_openers"), "open_rows")
+    return crm.opens.groupBy("mailing_id").agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", bits)), F.lit(0))
+        .cast("bigint").alias("approx_openers"), F.count("*").alias("open_rows"))
 
 
 def emails_sent_total(crm: Crm, start: date = defaults.YEAR_START,

@@ -175,60 +175,3 @@ def run_donation_summary(spark: SparkSession, data_dir: str,
 
 def run_dollars_per_email(spark: SparkSession, data_dir: str) -> DataFrame:
     return dollars_per_email(Crm(spark, data_dir))
-
-
-# Reference SQL (DuckDB) in the plain form: the real join fan-out.
-DONATION_SUMMARY_SQL = """
-WITH joined AS (
-  SELECT date_trunc('week', ord.created_at)::DATE AS fundraiser_week,
-         users.id AS uid, users.email, users.city, users.state, users.created_at AS ucreated,
-         ord.user_id AS ord_user, location.longitude, location.latitude,
-         mails.id AS mid, mails.expected_send_count, subject.text AS stext,
-         campaign.first_name AS cf, campaign.last_name AS cl, campaign.team,
-         trans.amount, recur.status AS rstatus, recur.account AS raccount, recur.amount AS ramount,
-         opene.id AS open_id
-  FROM supporters users
-  LEFT JOIN locations location ON location.user_id = users.id
-  LEFT JOIN actions ON users.id = actions.user_id
-  LEFT JOIN mailings mails ON mails.id = actions.mailing_id
-  LEFT JOIN campaigners campaign ON mails.campaigner_id = campaign.campaigner_id
-  LEFT JOIN donations ord ON ord.user_id = users.id
-  LEFT JOIN payments trans ON trans.order_id = ord.id
-  LEFT JOIN recurring_plans recur ON recur.order_id = trans.order_id
-  LEFT JOIN mailing_subjects subject ON subject.mailing_id = mails.id
-  LEFT JOIN (SELECT mailing_id, id FROM opens
-             WHERE created_at > TIMESTAMP '2024-12-02 12:00:00') opene ON opene.mailing_id = mails.id
-  WHERE ord.status = 'completed' AND trans.status = 'completed'
-    AND trans.type IN ('sale', 'credit') AND trans.amount > 0 AND trans.success = 1
-    AND date_trunc('week', ord.created_at)::DATE BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'),
-g AS (
-  SELECT fundraiser_week, uid, email, city, state, ucreated, ord_user, longitude, latitude,
-         mid, expected_send_count, stext, cf, cl, team, amount, rstatus, raccount,
-         sum(amount) AS fsum, count(ord_user) AS n, avg(amount) AS avg_amount,
-         max(amount) AS hi, min(amount) AS lo, sum(ramount) AS rsum,
-         count(DISTINCT open_id)::DOUBLE / sum(DISTINCT expected_send_count)::DOUBLE AS open_rate
-  FROM joined
-  GROUP BY fundraiser_week, uid, email, city, state, ucreated, ord_user, longitude, latitude,
-           mid, expected_send_count, stext, cf, cl, team, amount, rstatus, raccount),
-l AS (
-  SELECT *, lag(n) OVER (ORDER BY fundraiser_week, uid NULLS LAST, mid NULLS LAST,
-        amount NULLS LAST, rstatus NULLS LAST, raccount NULLS LAST, email NULLS LAST,
-        city NULLS LAST, state NULLS LAST, ucreated NULLS LAST, longitude NULLS LAST,
-        latitude NULLS LAST, expected_send_count NULLS LAST, stext NULLS LAST, cf NULLS LAST,
-        cl NULLS LAST, team NULLS LAST) AS p
-  FROM g)
-SELECT fundraiser_week, uid AS user_id, email AS email_address, city AS donor_city,
-       state AS donor_state, longitude, latitude, 1 AS email_open, 1 AS email_produce_donation,
-       CASE WHEN ucreated >= TIMESTAMP '2024-12-02 12:00:00' THEN 1 ELSE 0 END AS first_time_donor,
-       CASE WHEN rstatus = 'active' AND raccount = 'primary' THEN 1 ELSE 0 END AS recurring_donor,
-       (CASE WHEN rstatus = 'active' AND raccount = 'primary' THEN round(rsum, 0) ELSE 0 END)::DECIMAL(38,2)
-           AS recurring_donor_amount,
-       CASE WHEN expected_send_count < 44000 THEN 'test deployment' ELSE 'actual deployment' END
-           AS mail_deployment_type,
-       mid AS mailing_id, stext AS subject_line, cf AS campaigner_first_name,
-       cl AS campaigner_last_name, team, fsum::DECIMAL(38,2) AS fundraiser_sum, n AS number_of_donators,
-       expected_send_count AS emails_sent, avg_amount::DOUBLE AS average_donation,
-       hi AS highest_donation, lo AS minimum_donation,
-       CASE WHEN p <> 0 THEN (100 * (n - p)) // p END AS donator_growth, open_rate
-FROM l
-"""

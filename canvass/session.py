@@ -44,8 +44,7 @@ def build_session(master: str | None = None, app_name: str = "canvass",
     return spark
 
 
-def sizing(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024,
-           max_partitions: int = 100_000) -> dict[str, str]:
+def sizing(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
     """Shuffle and scan settings for a job reading ``input_bytes``.
 
     Starts with about one shuffle partition per ``partition_bytes`` of input
@@ -53,7 +52,7 @@ def sizing(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024,
     scans in splits of the same size, so each task's share fits in executor
     memory and spills rarely.
     """
-    partitions = max(200, min(max_partitions, -(-input_bytes // partition_bytes)))
+    partitions = max(200, -(-input_bytes // partition_bytes))
     size = f"{partition_bytes // (1024 * 1024)}m"
     return {
         "spark.sql.shuffle.partitions": str(partitions),

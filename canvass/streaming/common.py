@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -57,14 +57,13 @@ class ChangelogSink:
         batch.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
 
     def current(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        try:
-            with_batch = StructType([*schema.fields, StructField("batch", LongType())])
-            log = spark.read.schema(with_batch).parquet(self.root)
-        except Exception:
-            return spark.createDataFrame([], schema)
-        newest = Window.partitionBy(*self.keys).orderBy(F.col("batch").desc())
-        return (log.withColumn("__rn", F.row_number().over(newest)).where(F.col("__rn") == 1)
-                .drop("__rn", "batch"))
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.root)
+        if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+            return spark.createDataFrame([], schema)  # no batch had any rows yet
+        with_batch = StructType([*schema.fields, StructField("batch", LongType())])
+        log = spark.read.schema(with_batch).parquet(self.root)
+        newest = F.max_by(F.struct(*schema.names), "batch").alias("row")
+        return log.groupBy(*[F.col(k).alias(f"__{k}") for k in self.keys]).agg(newest).select("row.*")
 
 
 def run_available(query_builder, checkpoint: str):

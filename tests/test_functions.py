@@ -83,7 +83,7 @@ def test_sizing_scales_partitions_with_input():
     small = sizing(10 * 1024 ** 3)
     large = sizing(100 * 1024 ** 4)
     assert small["spark.sql.shuffle.partitions"] == "200"
-    assert large["spark.sql.shuffle.partitions"] == "100000"
+    assert large["spark.sql.shuffle.partitions"] == "409600"
     assert sizing(512 * 1024 ** 3)["spark.sql.shuffle.partitions"] == "2048"
 
 

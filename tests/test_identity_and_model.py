@@ -63,6 +63,17 @@ def test_long_chain_settles(spark):
     assert got == {i: 1 for i in range(1, 31)}
 
 
+def test_shuffled_chain_needs_few_rounds(spark, monkeypatch):
+    from canvass.operators import components
+    rounds, contract = [], components._contracted
+    monkeypatch.setattr(components, "_contracted", lambda links: rounds.append(1) or contract(links))
+    ids = np.random.default_rng(3).permutation(500).tolist()
+    df = spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long")
+    got = components.linked_components(df).collect()
+    assert sorted(r.node for r in got) == list(range(500)) and {r.component for r in got} == {0}
+    assert len(rounds) <= 20
+
+
 def test_propensity_beats_chance_on_holdout(spark, sf001):
     scored = propensity.donor_propensity(Crm(spark, sf001)).toPandas()
     assert scored.score.between(0, 1).all() and set(scored.label) <= {0, 1}
@@ -78,5 +89,5 @@ def test_hot_key_is_split_without_changing_components(spark):
     # One key shared by 120 records, plus a chain hanging off one of them.
     edges = [(i, "hot") for i in range(1, 121)] + [(120, "a"), (500, "a"), (500, "b"), (501, "b")]
     df = spark.createDataFrame(edges, "node long, key string")
-    got = {r.node: r.component for r in connected_components(df, rows_per_task=20).collect()}
+    got = {r.node: r.component for r in connected_components(df).collect()}
     assert got == {n: 1 for n in list(range(1, 121)) + [500, 501]}

@@ -115,9 +115,9 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
 def test_approx_openers_within_five_percent(spark, sf01, odd):
     from canvass.plans import mailings
     from canvass.sources.crm import Crm
-    for data_dir, threshold in ((sf01, mailings.EXACT_BELOW), (sf01, 1000), (odd, 50)):
+    for data_dir in (sf01, odd):
         crm = Crm(spark, data_dir)
-        approx = mailings.approx_distinct_openers_by_mailing(crm, exact_below=threshold)
+        approx = mailings.approx_distinct_openers_by_mailing(crm)
         exact = crm.opens.groupBy("mailing_id").agg(
             F.count_distinct("user_id").alias("exact"), F.count("*").alias("rows"))
         rows = approx.join(exact, "mailing_id").collect()
