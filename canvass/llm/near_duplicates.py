@@ -98,8 +98,8 @@ def signatures(doc: np.ndarray, cell: np.ndarray, documents: int, darts: float =
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
-        for start in range(0, whole.num_rows, 500):
-            batch = whole.slice(start, 500)
+        for start in range(0, whole.num_rows, 200):
+            batch = whole.slice(start, 200)
             lists = batch.column(1)
             counts = np.diff(lists.offsets.to_numpy())
             words = lists.flatten().to_numpy().view(np.uint64)

@@ -41,7 +41,7 @@ def tokenizer_file(name: str) -> str:
 
 
 def in_slices(batches: Iterator[pa.RecordBatch], column: int,
-              max_bytes: int = 12_000_000) -> Iterator[pa.RecordBatch]:
+              max_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose texts take about ``max_bytes`` at most,
     or a single row."""
     for batch in batches:
@@ -81,7 +81,7 @@ class SegmentEncoder:
     """Encodes batches of texts with one tokenizer. At most ``max_known``
     segments of up to ``max_bytes`` bytes are remembered."""
 
-    def __init__(self, path: str, max_known: int = 400_000, max_bytes: int = 48):
+    def __init__(self, path: str, max_known: int = 300_000, max_bytes: int = 48):
         self.tokenizer = load_tokenizer(path)
         self.fast = _plain_byte_level(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
