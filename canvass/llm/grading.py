@@ -56,7 +56,7 @@ class GradeModel:
 
 
 def fit_grades(lists: pa.ListArray, grades: np.ndarray, levels: int = 3, steps: int = 150,
-               rate: float = 0.3, decay: float = 2e-6) -> GradeModel:
+               rate: float = 0.3, decay: float = 1e-4) -> GradeModel:
     """Maximum likelihood by Adam over all rows; rare grades weigh more."""
     doc, feature, value = _features(lists)
     used, feature = np.unique(feature, return_inverse=True)
@@ -125,7 +125,7 @@ def grade(docs: DataFrame, model: GradeModel, keep: list[str] | None = None) ->
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
             tails = shared.value.tails(batch.column("tokens"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), pa.array(tails.sum(axis=1)), pa.array(tails[:, -1])],

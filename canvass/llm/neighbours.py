@@ -13,6 +13,7 @@ neighbourhoods. Equal vectors are one node of the graph.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -27,7 +28,7 @@ DEGREE = 48  # neighbours kept for each vector
 BLOCK = 1500  # vectors compared with each other at the start
 TREES = 2  # different ways of forming such blocks
 ROUNDS = 6  # of NN-descent
-STEPS = 2  # times that a query moves on to the neighbours of the best found
+LONGEST = 16  # longest vectors, near to many queries, from which each one starts too
 LINKS = "a long, b long, s float"
 
 
@@ -175,14 +176,26 @@ def search(graph: DataFrame, nodes: DataFrame, entries: DataFrame, wanted: int)
     homes = nodes.select(F.col("node").alias("u"), F.xxhash64(F.col("homes")[0]).alias("home"))
     found = entries.join(graph, F.col("x") == F.col("a")).select(
         "u", F.explode(F.concat(F.array("x"), F.col("near.b"))).alias("x")).distinct()
-    for _ in range(STEPS):
-        onward = found.select("u", "x").join(graph, F.col("x") == F.col("a")).select(
+    moving, before, settled = found, None, []
+    while True:
+        onward = moving.select("u", "x").join(graph, F.col("x") == F.col("a")).select(
             "u", F.explode("near.b").alias("x"))
-        pairs = found.select("u", "x").unionAll(onward).unionAll(
-            found.select("u", F.col("u").alias("x"))).distinct().join(homes, "u")
-        found = saved(_with_vectors(pairs, nodes.select("node", "vector"), _score(max(wanted + 1, DEGREE)),
-                                    "u long, x long, s double"))
-    return found
+        pairs = moving.select("u", "x").unionAll(onward).unionAll(
+            moving.select("u", F.col("u").alias("x"))).distinct().join(homes, "u")
+        moving = saved(_with_vectors(pairs, nodes.select("node", "vector"), _score(max(wanted + 1, DEGREE)),
+                                     "u long, x long, s double"))
+        # What a query has found only gets better; once it doesn't, it is done.
+        place = F.row_number().over(Window.partitionBy("u").orderBy(F.desc("s"), "x"))
+        now = moving.withColumn("place", place).where(F.col("place") <= wanted + 1).groupBy(
+            F.col("u").alias("of")).agg(F.sum("s").alias("sum"))
+        if before is not None:
+            better = saved(now.join(before.withColumnRenamed("sum", "old"), "of").where(
+                F.col("sum") > F.col("old") + 1e-9).select("of"))
+            settled.append(moving.join(better, F.col("u") == F.col("of"), "left_anti"))
+            moving = saved(moving.join(better, F.col("u") == F.col("of"), "left_semi"))
+            if moving.isEmpty():
+                return reduce(DataFrame.unionAll, settled)
+        before = saved(now)
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, wanted: int = 20, key: str = "vec_id",
@@ -194,7 +207,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, wanted: int = 20,
     named = saved(rows.join(rows.groupBy("v").agg(F.min("id").alias("node")), "v").select("id", "node").distinct())
     asked = named.join(queries.select(F.col(key).alias("id")).distinct(), "id").select(
         F.col("id").alias("query_id"), F.col("node").alias("u"))
-    entries = asked.select("u", F.col("u").alias("x")).distinct()
+    length = F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)
+    longest = rows.select("id", length.alias("length")).orderBy(F.desc("length"), "id").limit(LONGEST)
+    starts = [r.node for r in named.join(F.broadcast(longest), "id").select("node").distinct().collect()]
+    entries = asked.select("u", F.explode(F.array("u", *map(F.lit, starts))).alias("x")).distinct()
     found = search(neighbour_graph(nodes), nodes, entries, wanted)
     # Of equal vectors, only the smallest ids can be among a query's nearest.
     nth = F.row_number().over(Window.partitionBy("node").orderBy("id"))
