@@ -175,8 +175,11 @@ def search(graph: DataFrame, nodes: DataFrame, entries: DataFrame, wanted: int)
     the graph from its entry points (``u, x``). A node counts as near itself."""
     homes = nodes.select(F.col("node").alias("u"), F.xxhash64(F.col("homes")[0]).alias("home"))
     found = entries.join(graph, F.col("x") == F.col("a")).select(
-        "u", F.explode(F.concat(F.array("x"), F.col("near.b"))).alias("x")).distinct()
-    moving, before, settled = found, None, []
+        "u", F.explode(F.concat(F.array("u", "x"), F.col("near.b"))).alias("x")).distinct()
+    # Entry points are scored first, so that only the best are moved on from.
+    score = _score(max(wanted + 1, DEGREE))
+    moving = saved(_with_vectors(found.join(homes, "u"), nodes.select("node", "vector"), score, "u long, x long, s double"))
+    before, settled = None, []
     while True:
         onward = moving.select("u", "x").join(graph, F.col("x") == F.col("a")).select(
             "u", F.explode("near.b").alias("x"))
