@@ -6,8 +6,9 @@ every replacement into a new ``v<number>-<token>`` folder; Spark's output
 committer writes ``_SUCCESS`` only when the whole job has committed, and the
 current version is the highest-numbered folder that has it. A job that dies
 half-way leaves a folder without the marker, which readers ignore, so a
-restart simply writes the next version. Appends add files to the current
-version in one committed job. Old versions stay readable.
+restart simply writes the next version. An append writes a folder of its own,
+``v<number>-<token>.add-<token>``, which belongs to that version and counts
+under the same rule. Old versions stay readable.
 """
 
 from __future__ import annotations
@@ -34,18 +35,18 @@ class VersionedTable:
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return jvm, path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def committed_versions(self) -> list[tuple[int, str]]:
+    def _committed(self) -> list[str]:
+        """Names of the folders whose write has committed."""
         jvm, root, fs = self._fs()
         if not fs.exists(root):
             return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            match = _VERSION.match(name)
-            if match and status.isDirectory() and fs.exists(
-                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append((int(match.group(1)), f"{self.root}/{name}"))
-        return sorted(found)
+        return sorted(status.getPath().getName() for status in fs.listStatus(root)
+                      if status.isDirectory() and fs.exists(
+                          jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")))
+
+    def committed_versions(self) -> list[tuple[int, str]]:
+        return [(int(match.group(1)), f"{self.root}/{match.group(0)}")
+                for match in map(_VERSION.match, self._committed()) if match]
 
     def current_path(self) -> str | None:
         versions = self.committed_versions()
@@ -56,7 +57,12 @@ class VersionedTable:
 
     def read(self) -> DataFrame | None:
         path = self.current_path()
-        return self.spark.read.parquet(path) if path else None
+        if path is None:
+            return None
+        version = self.spark.read.parquet(path)
+        added = [f"{self.root}/{name}" for name in self._committed()
+                 if f"{self.root}/{name}".startswith(f"{path}.add-")]
+        return self.spark.read.schema(version.schema).parquet(path, *added) if added else version
 
     def schema(self) -> StructType | None:
         df = self.read()
@@ -79,11 +85,13 @@ class VersionedTable:
         return path
 
     def append(self, df: DataFrame) -> str:
-        """Add rows to the current version (or create the first one)."""
-        path = self.current_path()
-        if path is None:
+        """Add rows to the current version (or create the first one); returns
+        the folder that holds them. Readers see all of them or none."""
+        current = self.current_path()
+        if current is None:
             return self.replace(df)
-        df.write.mode("append").parquet(path)
+        path = f"{current}.add-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(path)
         return path
 
     def truncate(self) -> str:

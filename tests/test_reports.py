@@ -212,9 +212,7 @@ def test_stream_ingest_survives_restart(spark, scratch):
                                schema=files.schema)
     batch = reports.ingest_reports(spark, files, os.path.join(scratch, "batch_table"))
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, batch.collect()))
-    quarantined = spark.read.parquet(*[p for _, p in
-                                       reports.VersionedTable(spark, args[1]).committed_versions()])
-    assert quarantined.count() == 5
+    assert reports.VersionedTable(spark, args[1]).read().count() == 5
 
 
 def test_json_keeps_text_and_root(spark):

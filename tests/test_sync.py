@@ -92,6 +92,23 @@ def test_interrupted_version_is_ignored(spark, scratch):
     assert rows_of(table.read().select("id")) == [(2,)]
 
 
+def test_interrupted_append_is_ignored_and_a_rerun_copies_every_row(spark, scratch):
+    root = os.path.join(scratch, "dest")
+    table = VersionedTable(spark, root)
+    table.replace(rename_reserved(people(spark, [(1, "a", 1, t(1))])))
+    # An append stopped after the largest id was written, but before its commit.
+    part = f"{table.current_path()}.add-deadbeef"
+    rename_reserved(people(spark, [(4, "d", 4, t(2))])).write.parquet(part)
+    os.remove(os.path.join(part, "_SUCCESS"))
+    assert rows_of(table.read().select("id")) == [(1,)]
+    source = people(spark, [(i, "x", i, t(2)) for i in range(1, 5)])
+    for _ in range(2):
+        sync.sync_append(source, root, "id")
+        assert rows_of(table.read().select("id")) == [(1,), (2,), (3,), (4,)]
+    table.replace(rename_reserved(people(spark, [(9, "z", 9, t(3))])))
+    assert rows_of(table.read().select("id")) == [(9,)]
+
+
 def test_append_copies_only_higher_keys(spark, scratch):
     root = os.path.join(scratch, "dest")
     VersionedTable(spark, root).replace(rename_reserved(people(spark, [(1, "a", 1, t(1)),
