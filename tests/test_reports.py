@@ -215,6 +215,42 @@ def test_stream_ingest_survives_restart(spark, scratch):
     assert reports.VersionedTable(spark, args[1]).read().count() == 5
 
 
+def _xml_files(spark, *texts):
+    rows = [(f"{i}.xml", datetime(2024, 1, 1), len(x), x.encode()) for i, x in enumerate(texts)]
+    return spark.createDataFrame(rows, "path string, modified_at timestamp_ntz, length bigint, content binary")
+
+
+def test_whole_documents_decide_what_is_well_formed(spark):
+    body = SAMPLE.split("\n")[1]
+    sound = ["<?xml version='1.0'?><?style x='1'?>" + body,
+             "<!DOCTYPE feedback [<!ELEMENT feedback ANY>]>" + body,
+             "<!DOCTYPE feedback><!-- a note > -->" + body]
+    broken = [body + "text", body + body, body + "<open>"]
+    files = _xml_files(spark, *sound, *broken)
+    records = reports.records_of(reports.parse_reports(reports.documents(files)))
+    got = sorted((r.source_file, r.report_id, r["count"]) for r in records.collect())
+    assert got == [(f"{i}.xml", "007", n) for i in range(3) for n in (1, 5)]
+    bad = sorted((r.source_file, r.reason) for r in reports.bad_units(files).collect())
+    assert bad == [(f"{i}.xml", "malformed_xml") for i in range(3, 6)]
+
+
+def test_json_keeps_unlisted_elements_and_attributes(spark):
+    text = "<feedback v='1'><generator>x<b/>y</generator><n>007</n><n> é\n</n></feedback>"
+    row = reports.xml_to_json(reports.documents(_xml_files(spark, text))).first()
+    assert json.loads(row.json) == {"feedback": {
+        "_v": "1", "generator": {"b": "", "_VALUE": "xy"}, "n": ["007", " é\n"]}}
+
+
+@pytest.mark.filterwarnings("ignore:Duplicate name")
+def test_members_of_one_name_keep_their_own_json(spark, scratch):
+    data = _zip([("r.xml", "<a>1</a>"), ("r.xml", "<a>2</a>")])
+    files = spark.createDataFrame([("r.zip", datetime(2024, 1, 1), len(data), data)],
+                                  "path string, modified_at timestamp_ntz, length bigint, content binary")
+    rows = reports.convert_archives(spark, files, os.path.join(scratch, "same_names")).collect()
+    assert sorted((r.member_index, r.text, r.json) for r in rows) == [
+        (0, "<a>1</a>", '{"a":"1"}'), (1, "<a>2</a>", '{"a":"2"}')]
+
+
 def test_json_keeps_text_and_root(spark):
     files = made_up_files(spark).where("path in ('in/a.xml', 'in/e.xml')")
     got = {r.source_file: r.json for r in reports.xml_to_json(reports.documents(files)).collect()}
@@ -241,7 +277,8 @@ def test_convert_archives_writes_three_outputs(spark, scratch):
         ("in/b.zip", "one.xml", True), ("in/b.zip", "two.xml", True), ("in/d.zip", None, False)]
     assert spark.read.parquet(f"{out}/raw").count() == 3
     assert spark.read.json(f"{out}/json").count() == 1
-    assert spark.read.parquet(f"{out}/text").count() == 2
+    assert spark.read.parquet(f"{out}/text").where("text is not null").count() == 1
+    assert spark.read.parquet(f"{out}/text").where("error is null").count() == 2
 
 
 def test_folder_stream_reads_files_themselves(spark, scratch):
