@@ -16,17 +16,37 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canvass.llm.common import let
 from canvass.sources.crm import read_table
 
 FEATURES = 1 << 18
+BEGINNINGS = (3, 5, 7)  # letters of a word's beginnings
 SAMPLE = 8000  # labelled documents that the model is fitted on, at most
 
 
+def _beginnings(words: Column, letters: int) -> Column:
+    longer = F.filter(words, lambda w: F.length(w) > letters)
+    return F.transform(longer, lambda w: F.concat(F.left(w, F.lit(letters)), F.lit("*")))
+
+
 def tokens_of(text: Column) -> Column:
-    """Hashes of a text's lower-cased words and of the marks between them."""
+    """Hashes of a text's lower-cased words and the marks between them, of the
+    beginnings of its different words, and of each word that repeats the one before.
+
+    Beginnings link the forms and compounds of a word. A text may abuse
+    people with compounds that no labelled text holds.
+    """
     text = F.coalesce(text, F.lit(""))
-    words, marks = F.split(F.lower(text), "[^\\p{L}\\p{N}]+"), F.split(text, "[\\p{L}\\p{N}\\s]+")
-    return F.transform(F.concat(words, marks), lambda t: F.pmod(F.xxhash64(t), F.lit(FEATURES)).cast("int"))
+    marks = F.split(text, "[\\p{L}\\p{N}\\s]+")
+
+    def features(words: Column) -> Column:
+        different = F.array_distinct(words)
+        begun = [_beginnings(different, letters) for letters in BEGINNINGS]
+        again = F.transform(F.filter(words, lambda w, i: w == F.get(words, i - 1)), lambda _: F.lit("same again"))
+        return F.transform(F.concat(words, marks, *begun, again),
+                           lambda t: F.pmod(F.xxhash64(t), F.lit(FEATURES)).cast("int"))
+
+    return let(F.split(F.lower(text), "[^\\p{L}\\p{N}]+"), features)
 
 
 def _features(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

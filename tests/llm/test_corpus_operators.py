@@ -137,6 +137,19 @@ def test_grades_on_held_out_documents(spark, none):
     assert grading.grade(none, grading.train(none, labels)).count() == 0
 
 
+def test_grades_know_unseen_compounds_and_repeated_words(spark):
+    def text(i):
+        words = [f"w{(i * 31 + j * 17) % 211}" for j in range(30)]
+        if i % 4 == 0:  # made-up insults, a new compound in every text
+            words[5:5] = [f"vilest{i}", f"vilest{i}x"]
+        return " ".join(words if i % 4 != 1 else words[:3] + [f"again{i}"] * 20)
+    docs = spark.createDataFrame([(i, text(i)) for i in range(600)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 != 1), int(i % 4 == 0)) for i in range(300)],
+                                   "doc_id long, quality int, toxic int")
+    got = grading.grade(docs, grading.train(docs, labels)).where("row.doc_id >= 300").collect()
+    assert np.mean([r.kept == (r.row.doc_id % 4 > 1) for r in got]) > 0.97
+
+
 def test_neighbours_reach_the_exact_ones(spark):
     values = np.random.default_rng(2).standard_normal((3500, 12)).astype("f4")
     values[40:70] = values[40]
