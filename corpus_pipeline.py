@@ -21,8 +21,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents graded good by a model of the labelled ones."""
-    model = grading.train(docs, read_table(spark, sf_dir, "labels"))
+    """Documents graded good by a model of all labelled ones. It also learns from
+    those that the rules dropped, which are most of the poor examples."""
+    model = grading.train(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return grading.grade(docs, model).where("kept").select("row.*")
 
 
