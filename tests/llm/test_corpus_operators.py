@@ -104,6 +104,20 @@ def test_licence_lines_and_phrases(docs, none, rows, spark):
     assert (row.base_labels, row.labels, row.score) == ("apache,mit", "apache,cc-by-nc,mit", 1.0)
 
 
+def test_short_and_wrapped_notices(spark):
+    texts = {  # made-up documents with usual notices
+        "all-rights-reserved": "Copyright 2020 A. Body.\nAll rights reserved.",
+        "": "All members reserved a table.\nTheir rights are reserved.",
+        "bsd": "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted",
+        "lgpl,gpl": "Licensed under\nthe GNU Lesser\nGeneral Public\nLicense",
+        "cc-by": "Licensed under CC BY 4.0.\nElle et sa soeur",
+        "cc-by,cc-by-nc": "Text: licensed under CC BY 4.0.\nImages: licensed under CC BY-NC\n4.0.",
+        "all-rights-reserved,apache": "All rights reserved. Licensed under the Apache License, Version 2.0."}
+    docs = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in licences.scan_licences(docs).collect()}
+    assert got == {i: ",".join(sorted(x.split(","))) for i, x in enumerate(texts)}
+
+
 def test_near_copies_share_a_class(spark, docs, none):
     base = [f"w{i * i % 1013}" for i in range(300)]
     near = [" ".join([*base[:at], "changed", *base[at + 1:]]) for at in range(20, 280, 20)]
