@@ -23,7 +23,7 @@ from canvass.llm.segments import encoder, in_slices, tokenizer_file
 from canvass.sources.crm import read_table
 
 END_OF_TEXT = 0
-PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long, ids array<long>")
+PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>")
 PLACED = "item long, length long, bin long, offset long, fill long"
 
 
@@ -46,7 +46,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, with_ids: bool
                 for piece, at in enumerate(range(stop - capacity, len(own), capacity)):
                     part = own[max(at, 0):at + capacity]
                     rows.append((doc, piece, max(at, 0), len(part), zlib.crc32(part.tobytes()),
-                                 part.tolist() if with_ids else None))
+                                 part.astype(np.int32) if with_ids else None))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, kind) for column, kind in zip(zip(*rows), _TYPES)], names=_NAMES)
 
@@ -54,7 +54,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, with_ids: bool
 
 
 _NAMES = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
-_TYPES = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
+_TYPES = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
 
 
 def best_fit(fills: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -38,8 +38,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces with their places in sequences of 2048 tokens."""
-    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    """Token ids of all pieces with their places in sequences of 2048 tokens."""
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), with_ids=True).drop("ids_crc32")
 
 
 STAGES = [
