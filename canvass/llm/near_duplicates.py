@@ -32,9 +32,8 @@ BANDS, BAND_ROWS = 24, 6
 #: Similarity of 0.8, less one and a half standard errors of the estimate from
 #: this many targets, so that few pairs at the limit are missed.
 SIMILAR = 0.8 - 1.5 * (0.8 * 0.2 / COORDINATES) ** 0.5
-#: Nodes of one band that are compared in one go. Larger bands are split by
-#: the next band, so that the most similar nodes stay together, and each part
-#: gets the band's first node, which ties the parts to each other.
+#: Nodes of one bucket that make a part. The parts of a larger bucket are
+#: compared two by two, so that every pair of its nodes meets.
 BUCKET = 2000
 _FILL = COORDINATES * (np.log(COORDINATES) + 3)  # darts that usually fill all targets
 
@@ -174,16 +173,16 @@ def _root(group: np.ndarray, i: int) -> int:
 
 def _links(signed: DataFrame) -> DataFrame:
     """Links ``a, b`` between similar nodes, enough to join each class."""
-    entries = signed.select("node", "bands", F.posexplode("bands").alias("band", "bucket"))
-    shared = entries.groupBy("bucket").agg(
-        F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("rows")
-    ).where("first < last").select("bucket", "first", F.ceil(F.col("rows") / BUCKET).alias("parts"))
-    following = F.element_at("bands", (F.col("band") + 1) % BANDS + 1)
-    met = (entries.select("node", "bucket", following.alias("following")).join(shared, "bucket")
-           .select("node", "bucket", F.explode(F.when(
-               F.col("node") == F.col("first"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).otherwise(
-               F.array(F.pmod("following", "parts")))).alias("part"))
-           .select("node", F.xxhash64("bucket", "part").alias("bucket")).distinct())
+    entries = signed.select("node", F.explode("bands").alias("bucket")).distinct()
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("nodes")).where("nodes > 1").select(
+        "bucket", F.ceil(F.col("nodes") / BUCKET).alias("parts"))
+    own = F.pmod(F.xxhash64("node", "bucket"), F.col("parts"))
+    # With one part there is one block; else one for every two parts.
+    others = F.when(F.col("parts") == 1, F.array(F.lit(0).cast("long"))).otherwise(
+        F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), F.col("own")))
+    met = (entries.join(shared, "bucket").withColumn("own", own)
+           .select("node", "bucket", "own", F.explode(others).alias("other"))
+           .select("node", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("bucket")))
     signatures_ = signed.select("node", "signature").dropDuplicates(["node"])
     ready = met.join(signatures_, "node").repartition("bucket").sortWithinPartitions("bucket", "node")
     return ready.mapInArrow(_link, "a long, b long")
