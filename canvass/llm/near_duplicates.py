@@ -9,8 +9,9 @@ darts up to the time that fills all targets are thrown, so a long document
 costs little more than a short one.
 
 Documents with equal signatures count as one node. Nodes meet in bands of a
-few targets, are compared there by their whole signatures, and links of 0.8 or
-more join them into classes.
+few targets and are compared there by their whole signatures. Where these leave
+it open whether a pair reaches 0.8, its runs of words are compared. Links of 0.8
+or more join nodes into classes.
 """
 
 from __future__ import annotations
@@ -29,9 +30,10 @@ from canvass.sources.crm import read_table
 SHINGLE = 5
 COORDINATES = 512
 BANDS, BAND_ROWS = 24, 6
-#: Similarity of 0.8, less one and a half standard errors of the estimate from
-#: this many targets, so that few pairs at the limit are missed.
-SIMILAR = 0.8 - 1.5 * (0.8 * 0.2 / COORDINATES) ** 0.5
+SIMILAR = 0.8
+#: Estimates from signatures that settle a pair: over four standard errors from
+#: the limit. Pairs between them are compared exactly.
+UNLIKE, ALIKE = 0.72, 0.88
 #: Nodes of one bucket that make a part. The parts of a larger bucket are
 #: compared two by two, so that every pair of its nodes meets.
 BUCKET = 2000
@@ -116,8 +118,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between similar nodes of each bucket; rows come sorted by bucket.
-    Nodes that are joined already are not compared again."""
+    """Links between similar nodes of each bucket, ``sure`` or still to compare;
+    rows come sorted by bucket. Nodes that are joined already are not compared again."""
     rest = None
     for batch, last in _with_last(batches):
         table = pa.Table.from_batches([batch]) if rest is None else pa.concat_tables(
@@ -144,7 +146,8 @@ def _with_last(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBat
 
 def _similar(bucket: np.ndarray, node: np.ndarray, signature: np.ndarray) -> pa.RecordBatch:
     group = np.arange(len(node))  # the first row of each row's group so far
-    links: list[np.ndarray] = []
+    links: list[tuple[int, int]] = []
+    unsure = [np.zeros((0, 2), np.int64)]
     left = np.arange(len(node))
     for ahead in range(1, len(node)):
         left = left[left + ahead < len(node)]
@@ -155,14 +158,20 @@ def _similar(bucket: np.ndarray, node: np.ndarray, signature: np.ndarray) -> pa.
         for some in np.array_split(apart, len(apart) // 20_000 + 1):
             same = (signature[some] == signature[some + ahead]).mean(axis=1)
             # One byte of a dart agrees by chance once in 256 times.
-            for i in some[(same - 1 / 256) / (1 - 1 / 256) >= SIMILAR]:
+            same = (same - 1 / 256) / (1 - 1 / 256)
+            near = some[(same >= UNLIKE) & (same < ALIKE)]
+            unsure.append(np.column_stack([near, near + ahead]))
+            for i in some[same >= ALIKE]:
                 links.append((node[i], node[i + ahead]))
                 one, other = sorted((_root(group, i), _root(group, i + ahead)))
                 group[other] = one
         while (group != group[group]).any():
             group = group[group]
-    pairs = np.array(links, np.int64).reshape(-1, 2)
-    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+    open_ = np.concatenate(unsure)
+    open_ = open_[group[open_[:, 0]] != group[open_[:, 1]]]
+    pairs = np.concatenate([np.array(links, np.int64).reshape(-1, 2), node[open_]])
+    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]),
+                                       pa.array(np.arange(len(pairs)) < len(links))], names=["a", "b", "sure"])
 
 
 def _root(group: np.ndarray, i: int) -> int:
@@ -172,7 +181,8 @@ def _root(group: np.ndarray, i: int) -> int:
 
 
 def _links(signed: DataFrame) -> DataFrame:
-    """Links ``a, b`` between similar nodes, enough to join each class."""
+    """Links ``a, b, sure`` between nodes, enough to join each class. Those that
+    are not ``sure`` may be just under the limit."""
     entries = signed.select("node", F.explode("bands").alias("bucket")).distinct()
     shared = entries.groupBy("bucket").agg(F.count("*").alias("nodes")).where("nodes > 1").select(
         "bucket", F.ceil(F.col("nodes") / BUCKET).alias("parts"))
@@ -185,7 +195,35 @@ def _links(signed: DataFrame) -> DataFrame:
            .select("node", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("bucket")))
     signatures_ = signed.select("node", "signature").dropDuplicates(["node"])
     ready = met.join(signatures_, "node").repartition("bucket").sortWithinPartitions("bucket", "node")
-    return ready.mapInArrow(_link, "a long, b long")
+    return ready.mapInArrow(_link, "a long, b long, sure boolean")
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs ``a, b`` whose texts, given as word hashes, are similar."""
+    for whole in batches:
+        for start in range(0, whole.num_rows, 200):
+            batch = whole.slice(start, 200)
+            sides = []
+            for lists in (batch.column(2), batch.column(3)):
+                counts = np.diff(lists.offsets.to_numpy())
+                doc, cell = shingles(lists.flatten().to_numpy().view(np.uint64), counts)
+                sides.append(np.split(cell, np.searchsorted(doc, np.arange(1, len(counts)))))
+            shared = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sides)]
+            similar = [n / (len(x) + len(y) - n) >= SIMILAR for n, x, y in zip(shared, *sides)]
+            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+
+
+def _verified(links: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
+    """``a, b`` of the sure ``links`` and of those whose ``texts`` (``text_hash,
+    words``) are similar."""
+    unsure = links.where("not sure").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    wanted = unsure.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    one_text = signed.join(wanted, "node").groupBy("node").agg(F.min("text_hash").alias("text_hash"))
+    words = saved(texts.join(one_text, "text_hash").dropDuplicates(["node"]).select("node", "words"))
+    pairs = (unsure.join(words.select(F.col("node").alias("a"), F.col("words").alias("one")), "a")
+             .join(words.select(F.col("node").alias("b"), F.col("words").alias("other")), "b")
+             .select("a", "b", "one", "other"))
+    return links.where("sure").select("a", "b").unionAll(pairs.mapInArrow(_compare, "a long, b long"))
 
 
 def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -196,11 +234,11 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text")
     ``struct(id, text_hash)`` of the class.
     """
     words = F.transform(words_of(F.lower(docs[text])), lambda w: F.xxhash64(w))
+    texts = docs.select(docs[key].alias("id"), words.alias("words"), F.xxhash64(docs[text]).alias("text_hash"))
     signed = saved(
-        docs.select(docs[key].alias("id"), words.alias("words"), F.xxhash64(docs[text]).alias("text_hash"))
-        .mapInArrow(_sign, "id long, text_hash long, signature binary, bands array<long>")
+        texts.mapInArrow(_sign, "id long, text_hash long, signature binary, bands array<long>")
         .withColumn("node", F.xxhash64("signature", "bands")))
-    found = linked_components(_links(signed))
+    found = linked_components(_verified(saved(_links(signed)), signed, texts.select("text_hash", "words")))
     rows = signed.select("id", "text_hash", "node").join(found, "node", "left").select(
         "id", "text_hash", F.coalesce("component", "node").alias("class"))
     firsts = rows.groupBy("class").agg(F.min(F.struct("id", "text_hash")).alias("class_id"))

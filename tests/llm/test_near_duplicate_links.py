@@ -11,3 +11,13 @@ def test_every_pair_of_a_crowded_bucket_is_compared(spark, monkeypatch):
     signed = spark.createDataFrame(rows, "node long, signature binary, bands array<long>")
     found = {tuple(sorted((r.a, r.b))) for r in near_duplicates._links(signed).collect()}
     assert found == {(i, i + 1) for i in range(2, 60, 2)}
+
+
+def test_only_pairs_that_reach_the_limit_are_linked(spark):
+    def pair(name, shared, own):  # runs of five words: ``shared`` in both texts, ``own`` more in each
+        start = [f"{name}w{i}" for i in range(shared + 4)]
+        return [" ".join(start + [f"{name}{side}{i}" for i in range(own)]) for side in "xy"]
+    texts = [t for k in range(15) for t in pair(f"at{k}", 400, 50) + pair(f"under{k}", 390, 55)]  # 0.8 and 0.78
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.id: r.class_id.id for r in near_duplicates.duplicate_classes(docs).collect()}
+    assert got == {i: i - 1 if i % 4 == 1 else i for i in range(len(texts))}
