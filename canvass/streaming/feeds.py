@@ -15,10 +15,9 @@ from pyspark.sql import types as T
 
 from canvass.functions.rules import settled_payment
 from canvass.functions.time import hour_start, week_start
-from canvass.plans.reports import load_documents, quarantine
+from canvass.plans.reports import load_files
 from canvass.session import fresh_path
 from canvass.sources.crm import Crm, table_path
-from canvass.sources.reports import documents
 from canvass.sources.versioned import VersionedTable
 from canvass.streaming.common import (ChangelogSink, read_parquet_stream, run_available,
                                       use_rocksdb_state)
@@ -146,8 +145,7 @@ def stream_report_ingest(spark: SparkSession, files_path: str, table_root: str,
                                 max_files_per_trigger)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        load_documents(spark, documents(batch), table_root)
-        quarantine(spark, batch, quarantine_root)
+        load_files(spark, batch, table_root, quarantine_root)
 
     run_available(files.writeStream.foreachBatch(load), checkpoint)
     return VersionedTable(spark, table_root).read()
@@ -168,8 +166,7 @@ def stream_report_folder(spark: SparkSession, folder: str, table_root: str,
         "content")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        load_documents(spark, documents(batch), table_root)
-        quarantine(spark, batch, quarantine_root)
+        load_files(spark, batch, table_root, quarantine_root)
 
     run_available(files.writeStream.foreachBatch(load), checkpoint)
     return VersionedTable(spark, table_root).read()

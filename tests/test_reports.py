@@ -10,6 +10,8 @@ import io
 import json
 import os
 import re
+import subprocess
+import sys
 import xml.etree.ElementTree as ET
 import zipfile
 from datetime import datetime
@@ -19,6 +21,7 @@ import pytest
 
 from canvass.plans import reports
 from canvass.sources.crm import Crm
+from canvass.sources.reports import expand_files, report_index
 from canvass.streaming.feeds import stream_report_ingest
 
 TAGS = [(c, t) for c, t, _ in reports.FLAT_COLUMNS]
@@ -172,7 +175,7 @@ def test_sample_flat_row_and_records(spark):
 
 
 def test_bad_files_are_isolated_with_reasons(spark):
-    got = {r.source_file: r.reason for r in reports.bad_units(made_up_files(spark)).collect()}
+    got = {r.source_file: r.reason for r in reports.bad_units(expand_files(made_up_files(spark))).collect()}
     assert got == {"in/b.zip#two.xml": "invalid_utf8", "in/d.zip": "corrupt_archive",
                    "in/e.xml": "malformed_xml", "in/f.xml": "no_org_name",
                    "in/README.txt": "not_a_report"}
@@ -230,7 +233,7 @@ def test_whole_documents_decide_what_is_well_formed(spark):
     records = reports.records_of(reports.parse_reports(reports.documents(files)))
     got = sorted((r.source_file, r.report_id, r["count"]) for r in records.collect())
     assert got == [(f"{i}.xml", "007", n) for i in range(3) for n in (1, 5)]
-    bad = sorted((r.source_file, r.reason) for r in reports.bad_units(files).collect())
+    bad = sorted((r.source_file, r.reason) for r in reports.bad_units(expand_files(files)).collect())
     assert bad == [(f"{i}.xml", "malformed_xml") for i in range(3, 6)]
 
 
@@ -422,3 +425,47 @@ def test_stream_ingest_job_equals_batch_ingest(spark, sf001):
     streamed = sorted(map(tuple, run_report_stream_ingest(spark, sf001).collect()))
     batch = sorted(map(tuple, reports.run_ingest_reports(spark, sf001).collect()))
     assert streamed == batch and len(batch) > 0
+
+
+def test_empty_reporter_is_loaded_and_not_listed_as_bad(spark):
+    # Made-up report whose reporter has an empty name.
+    text = b"<feedback><report_metadata><org_name></org_name></report_metadata></feedback>"
+    files = spark.createDataFrame([("in/g.xml", text)], "path string, content binary")
+    assert reports.bad_units(expand_files(files)).count() == 0
+    assert [r.orgname for r in reports.loadable_rows(reports.documents(files)).collect()] == [""]
+
+
+def test_members_of_one_name_are_told_apart_in_summaries(spark):
+    # Made-up archive: the second member repeats a report that comes first elsewhere.
+    raw = _zip([("r.xml", SAMPLE), ("r.xml", SAMPLE.replace("007", "008"))])
+    early = SAMPLE.replace("007", "008").encode()
+    files = spark.createDataFrame([("in/b.zip", datetime(2024, 1, 1), len(raw), raw),
+                                   ("in/a.xml", datetime(2024, 1, 1), len(early), early)],
+                                  "path string, modified_at timestamp_ntz, length bigint, content binary")
+    chosen = reports.chosen_reports(report_index(files)).collect()
+    assert sorted((r.source_file, r.report_id) for r in chosen) == [("in/a.xml", "008"), ("in/b.zip#r.xml", "007")]
+
+
+def test_executors_need_not_have_the_package(scratch):
+    # A session of its own, whose Python workers can't import this package.
+    root = os.path.dirname(os.path.dirname(os.path.abspath(reports.__file__)))
+    code = f"""
+import sys
+sys.path.insert(0, {os.path.dirname(root)!r})
+from canvass.plans import reports
+from canvass.session import build_session
+from canvass.sources.reports import documents, parse_reports
+spark = build_session(master="local[1]", shuffle_partitions=1)
+files = spark.createDataFrame([("a.xml", bytearray(b"<feedback><a>1</a></feedback>"))], "path string, content binary")
+def importable(batches):
+    import importlib.util
+    import pandas as pd
+    for batch in batches:
+        yield pd.DataFrame({{"found": [importlib.util.find_spec("canvass") is not None]}})
+print(files.mapInPandas(importable, "found boolean").first().found,
+      reports.xml_to_json(documents(files)).first().json, parse_reports(documents(files)).first().root)
+"""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", code], cwd=scratch, env=env, capture_output=True, text=True,
+                          timeout=300, check=False)
+    assert done.stdout.split("\n")[-2] == 'False {"feedback":{"a":"1"}} feedback', done.stderr[-2000:]
