@@ -10,12 +10,13 @@ from __future__ import annotations
 import argparse
 import sys
 
-from canvass.plans import (audience, fundraising, identity, mailings, propensity, reports, summary,
-                           tables)
+from canvass.plans import (attribution, audience, fundraising, history, identity, mailings, merge,
+                           propensity, reports, segments, summary, tables)
 from canvass.session import build_session
 from canvass.streaming import feeds
 
-MODULES = (audience, mailings, fundraising, summary, reports, tables, identity, propensity, feeds)
+MODULES = (audience, mailings, fundraising, attribution, segments, summary, reports, tables, history, merge,
+           identity, propensity, feeds)
 
 
 def jobs() -> dict:

@@ -1,36 +1,16 @@
-"""Consecutive identity numbers in a global order, computed in parallel.
-
-A ``row_number()`` over an unpartitioned window runs in a single task. Here
-the values are range-partitioned and sorted, each row's position within its
-partition comes from ``monotonically_increasing_id`` (whose low 33 bits are
-the row's index in its partition), the tagged rows are checkpointed to the
-shared checkpoint folder so both uses below see the same partitioning, and
-each partition's offset is the running total of the row counts before it -
-a table with one row per partition.
-"""
+"""Consecutive identity numbers in a global order, computed in parallel."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canvass.session import work_dir
+from canvass.operators.ranges import number_rows
 
 
 def dense_ids(values: DataFrame, column: str, start: int = 1,
               partitions: int | None = None) -> DataFrame:
     """(column, id) for each distinct non-NULL value, ids ``start..start+n-1``
     in ascending order of the value."""
-    spark = values.sparkSession
-    work_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     distinct = values.select(column).where(F.col(column).isNotNull()).distinct()
-    ranged = distinct.repartitionByRange(n, column).sortWithinPartitions(column)
-    tagged = ranged.select(column, F.spark_partition_id().alias("__p"),
-                           F.monotonically_increasing_id().alias("__m")).checkpoint(eager=True)
-    counts = tagged.groupBy("__p").agg(F.count("*").alias("__c"))
-    before = Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("__p", F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__off"))
-    position = F.col("__m") - F.shiftleft(F.col("__p").cast("bigint"), 33)
-    return tagged.join(F.broadcast(offsets), "__p").select(
-        column, (F.col("__off") + position + F.lit(start)).cast("bigint").alias("id"))
+    return number_rows(distinct, [column], "id", start, partitions)

@@ -1,66 +1,25 @@
-"""A LAG over a total order of a large table, without a single-partition
-window.
-
-``LAG(x) OVER (ORDER BY k1, k2, ...)`` with no PARTITION BY makes Spark move
-every row into one task. Here the order is cut into ranges instead: rows are
-grouped by a coarse key (``k1``), each coarse group is split into a few
-buckets at approximate quantiles of a numeric fine key (``k2``), the lag runs
-within each (coarse, bucket) range, and the first row of each range takes the
-last value of the range before it from a table with one row per range. That
-table is bounded by (number of coarse keys) x ``buckets`` rows, so it is
-broadcast safely. The split points come from one approximate percentile per
-coarse key; they only affect how work is spread, never the result.
-
-The input is read three times (split points, ranges, range ends), so it is
-checkpointed once to the shared checkpoint folder first, as are the ranged
-rows; an expensive upstream plan then runs once, and a lost executor
-recomputes from the checkpoint rather than from the sources.
-"""
+"""Values of the row before, over a total order of a large table."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from canvass.session import work_dir
-
-
-def lag_over_order(df: DataFrame, value: str, coarse: str, fine: str,
-                   tie_breakers: list[Column], out: str, buckets: int = 16) -> DataFrame:
-    """Add ``out``: the ``value`` of the preceding row in the order
-    ``coarse ASC, fine ASC NULLS LAST, *tie_breakers`` (NULL for the first).
-
-    ``coarse`` must not be NULL; ``fine`` must be numeric. The tie breakers
-    together with the other keys must make the order total for the result
-    to be deterministic.
-    """
-    work_dir(df.sparkSession)
-    df = df.checkpoint(eager=True)
-    qs = [i / buckets for i in range(1, buckets)]
-    cuts = (df.where(F.col(fine).isNotNull()).groupBy(coarse)
-            .agg(F.percentile_approx(F.col(fine), qs, 1000).alias("__cuts")))
-    cut_col = F.col("__cuts")
-    bucket = (F.when(F.col(fine).isNull(), F.lit(buckets))
-              .when(cut_col.isNull(), F.lit(0))
-              .otherwise(F.size(F.filter(cut_col, lambda c: c < F.col(fine)))))
-    placed = (df.join(F.broadcast(cuts), coarse, "left")
-              .withColumn("__bucket", bucket).drop("__cuts"))
-
-    order = [F.col(fine).asc_nulls_last(), *tie_breakers]
-    in_range = Window.partitionBy(coarse, "__bucket").orderBy(*order)
-    whole_range = Window.partitionBy(coarse, "__bucket")
-    placed = (placed.withColumn("__rn", F.row_number().over(in_range))
-              .withColumn("__n", F.count("*").over(whole_range))
-              .withColumn("__lag", F.lag(value).over(in_range))).checkpoint(eager=True)
-
-    last_of_range = placed.where(F.col("__rn") == F.col("__n")).select(
-        coarse, "__bucket", F.col(value).alias("__last"))
-    ranges = Window.orderBy(coarse, "__bucket")
-    previous = last_of_range.select(
-        coarse, "__bucket", F.lag("__last").over(ranges).alias("__carry"))
-    joined = placed.join(F.broadcast(previous), [coarse, "__bucket"], "left")
-    result = F.when(F.col("__rn") == 1, F.col("__carry")).otherwise(F.col("__lag"))
-    return joined.withColumn(out, result).drop("__bucket", "__rn", "__n", "__lag", "__carry")
+from canvass.operators.ranges import PLACE, RANGE, in_ranges
+
+
+def lag_over_order(df: DataFrame, value: str, order: list[str | Column], out: str,
+                   partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the ``value`` of the preceding row in ``order`` (NULL for
+    the first). The order must be total for the result to be deterministic."""
+    placed = in_ranges(df, order, partitions)
+    last = placed.groupBy(RANGE).agg(F.max_by(F.struct(value), PLACE).alias("__last"))
+    carried = last.select(RANGE, F.lag(F.col("__last")[value]).over(Window.orderBy(RANGE)).alias("__carry"))
+    within = Window.partitionBy(RANGE).orderBy(PLACE)
+    return (placed.withColumns({"__row": F.row_number().over(within), out: F.lag(value).over(within)})
+            .join(F.broadcast(carried), RANGE)
+            .withColumn(out, F.when(F.col("__row") == 1, F.col("__carry")).otherwise(F.col(out)))
+            .drop(RANGE, PLACE, "__row", "__carry"))
 
 
 def percent_growth(current: str, previous: str) -> Column:

@@ -17,3 +17,6 @@ LAST_RUN = datetime(2024, 10, 1)
 OPEN_WINDOW_DAYS = 30
 RECURRING_ACCOUNT = "primary"
 SYNC_CUTOFF = datetime(2024, 7, 1)
+PAST_MOMENT = datetime(2024, 1, 1)
+MONTHLY_RUNS = [datetime(2024, month, 1) for month in range(1, 13)] + [datetime(2025, 1, 1)]
+PAGE_SIZE = 1000

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from canvass.functions.rules import settled_donations, settled_payments
 from canvass.functions.time import month_start, ts_lit, week_range_bounds, week_start, year_bounds
-from canvass.operators.skew import dimension_join
 from canvass.operators.window import percent_growth
 from canvass.plans import defaults
 from canvass.sources.crm import Crm
@@ -154,9 +153,7 @@ def campaigner_team_revenue(crm: Crm) -> DataFrame:
     acts = crm.actions.select(F.col("id").alias("action_id"), "mailing_id")
     mails = crm.mailings.select(F.col("id").alias("mailing_id"), "campaigner_id")
     teams = crm.campaigners.select("campaigner_id", "team")
-    # The national mailing drives a large share of gifts, so the mailing join
-    # is size-checked and salted on hot mailings beyond the broadcast bound.
-    attributed = dimension_join(gifts.join(acts, "action_id"), mails, "mailing_id").join(
+    attributed = gifts.join(acts, "action_id").join(mails, "mailing_id").join(
         teams, "campaigner_id", "left")
     return attributed.groupBy("team").agg(
         F.count_distinct("mailing_id").alias("mailings"),

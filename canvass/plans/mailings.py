@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from canvass.functions.rules import deployment_type, settled_payment, settled_payments
 from canvass.functions.time import minus_days, to_datetime, ts_lit
-from canvass.operators.skew import dimension_join
 from canvass.plans import defaults
 from canvass.session import fresh_path
 from canvass.sources.crm import Crm
@@ -110,7 +109,7 @@ def open_delay_buckets(crm: Crm) -> DataFrame:
     sent = crm.mailings.where(F.col("sent_at").isNotNull()).select(
         F.col("id").alias("mailing_id"), "sent_at")
     clean = distinct_opens(crm.opens.select("id", "mailing_id", "created_at"))
-    joined = dimension_join(clean, sent, "mailing_id", "inner")
+    joined = clean.join(sent, "mailing_id")
     # Wall-clock difference as a day-time interval: no time zone involved.
     delay = F.col("created_at") - F.col("sent_at")
     zero, hour = F.expr("INTERVAL '0' SECOND"), F.expr("INTERVAL '1' HOUR")
@@ -183,13 +182,12 @@ def campaigner_scorecard(crm: Crm) -> DataFrame:
         F.sum(F.when(F.col("status") == "sent", F.col("expected_send_count")))
         .cast("bigint").alias("expected_sends"))
     owners = mails.select("mailing_id", "campaigner_id")
-    opens = dimension_join(distinct_opens(crm.opens.select("id", "mailing_id")), owners,
-                           "mailing_id").groupBy("campaigner_id").agg(
-        F.count("*").alias("open_events"))
+    opens = distinct_opens(crm.opens.select("id", "mailing_id")).join(owners, "mailing_id").groupBy(
+        "campaigner_id").agg(F.count("*").alias("open_events"))
     gifts = settled_payments(crm.donations.where(F.col("action_id").isNotNull()), crm.payments)
     acts = crm.actions.where(F.col("mailing_id").isNotNull()).select(
         F.col("id").alias("action_id"), "mailing_id")
-    money = dimension_join(gifts.join(acts, "action_id"), owners, "mailing_id").groupBy(
+    money = gifts.join(acts, "action_id").join(owners, "mailing_id").groupBy(
         "campaigner_id").agg(F.sum("amount").alias("settled_amount"))
     staff = crm.campaigners.select("campaigner_id", "first_name", "last_name", "team")
     out = (staff.join(authored, "campaigner_id", "left").join(opens, "campaigner_id", "left")

@@ -1,9 +1,9 @@
 """The wide weekly donor, mailing and campaigner summary table.
 
 The table is defined by a chain of left joins from supporters to their
-locations, actions, the action's mailing, its campaigner, the supporter's
-donations, their payments, recurring plans, subject lines and
-opens of the last 30 days of that mailing (by any user), filtered to settled
+locations, actions, the action's page and mailing, its campaigner, the
+supporter's donations, their payments, recurring plans, subject lines and
+distinct opens of the last 30 days of that mailing (by any user), filtered to settled
 payments in the week range and grouped by 18 keys, some of them not output.
 Because donations join on the user rather than the action, and opens on the
 mailing only, each gift is repeated once per action, subject line, location
@@ -15,7 +15,8 @@ national mailing repeats once per recent open of it) each side is first
 reduced to counts per group key - locations per (user, coordinates),
 actions per (user, mailing), subjects per (mailing, text), recent opens per
 mailing, plans per (order, status, account) - and the multiplicities are
-multiplied as weights. Sums and counts over the weighted rows equal those
+multiplied as weights. A page occurs once and supplies no column, so its join
+changes nothing and is left out. Sums and counts over the weighted rows equal those
 over the joined rows. The growth LAG uses ``operators.window.lag_over_order``
 with ties broken by the remaining keys, nulls last, so it is deterministic
 and never runs in one task.
@@ -30,7 +31,6 @@ from pyspark.sql import functions as F
 
 from canvass.functions.rules import deployment_type, settled_payments
 from canvass.functions.time import minus_days, to_datetime, ts_lit, week_range_bounds, week_start
-from canvass.operators.skew import dimension_join
 from canvass.operators.window import lag_over_order, percent_growth
 from canvass.plans import defaults
 from canvass.plans.mailings import emails_sent_total
@@ -38,13 +38,15 @@ from canvass.session import fresh_path
 from canvass.sources.crm import Crm
 from canvass.sources.versioned import VersionedTable
 
+MONEY = "decimal(18,2)"
+
 SUMMARY_COLUMNS = (
     "fundraiser_week", "user_id", "email_address", "donor_city", "donor_state", "longitude",
     "latitude", "email_open", "email_produce_donation", "first_time_donor", "recurring_donor",
     "recurring_donor_amount", "mail_deployment_type", "mailing_id", "subject_line",
     "campaigner_first_name", "campaigner_last_name", "team", "fundraiser_sum",
     "number_of_donators", "emails_sent", "average_donation", "highest_donation",
-    "minimum_donation", "donator_growth", "open_rate",
+    "minimumn_donation", "donator_growth", "open_rate",
 )
 
 
@@ -82,7 +84,7 @@ def donation_summary(crm: Crm, start: date = defaults.YEAR_START, end: date = de
     subjects = crm.mailing_subjects.groupBy("mailing_id", F.col("text").alias("subject_line")).agg(
         F.count("*").alias("w_subj"))
     recent = crm.opens.where(F.col("created_at") > recent_cut).groupBy("mailing_id").agg(
-        F.count("*").alias("w_open"), F.count_distinct("id").alias("n_open"))
+        F.count_distinct("id").alias("n_open"))
     mailing_dim = (mails.join(staff, "__campaigner", "left").drop("__campaigner")
                    .join(subjects, "mailing_id", "left").join(recent, "mailing_id", "left"))
 
@@ -90,10 +92,10 @@ def donation_summary(crm: Crm, start: date = defaults.YEAR_START, end: date = de
     # joins nothing, so it falls into the NULL-mailing group.
     acts = crm.actions.select("user_id", "mailing_id")
     known = mails.select("mailing_id", F.col("mailing_id").alias("__known"))
-    acts = dimension_join(acts, known, "mailing_id", "left")
+    acts = acts.join(known, "mailing_id", "left")
     acts = acts.groupBy("user_id", F.col("__known").alias("mailing_id")).agg(
         F.count("*").alias("w_act"))
-    acted = dimension_join(acts, mailing_dim, "mailing_id", "left")
+    acted = acts.join(mailing_dim, "mailing_id", "left")
 
     plans = crm.recurring_plans.groupBy(
         F.col("order_id").alias("donation_id"), F.col("status").alias("plan_status"),
@@ -104,7 +106,7 @@ def donation_summary(crm: Crm, start: date = defaults.YEAR_START, end: date = de
             .join(plans, "donation_id", "left"))
     one = F.lit(1).cast("bigint")
     others = (F.coalesce("w_loc", one) * F.coalesce("w_act", one) * F.coalesce("w_subj", one)
-              * F.coalesce("w_open", one))
+              * F.coalesce("n_open", one))
     rows = rows.withColumn("__others", others).withColumn(
         "__mult", F.col("__others") * F.coalesce("w_rec", one))
 
@@ -119,12 +121,11 @@ def donation_summary(crm: Crm, start: date = defaults.YEAR_START, end: date = de
         F.max("n_open").alias("__n_open"))
 
     grouped = lag_over_order(
-        grouped, "number_of_donators", coarse="fundraiser_week", fine="user_id",
-        tie_breakers=[F.col(c).asc_nulls_last() for c in (
-            "mailing_id", "amount", "plan_status", "plan_account", "email_address", "donor_city",
-            "donor_state", "user_created_at", "longitude", "latitude", "expected_send_count",
-            "subject_line", "campaigner_first_name", "campaigner_last_name", "team")],
-        out="__prev")
+        grouped, "number_of_donators", [F.col(c).asc_nulls_last() for c in (
+            "fundraiser_week", "user_id", "mailing_id", "amount", "plan_status", "plan_account",
+            "longitude", "latitude", "subject_line", "email_address", "donor_city", "donor_state",
+            "user_created_at", "expected_send_count", "campaigner_first_name", "campaigner_last_name",
+            "team")], out="__prev")
 
     is_recurring = (F.col("plan_status") == "active") & (F.col("plan_account") == recurring_account)
     open_rate = F.when(F.col("mailing_id").isNotNull() & (F.col("expected_send_count") != 0),
@@ -137,14 +138,14 @@ def donation_summary(crm: Crm, start: date = defaults.YEAR_START, end: date = de
         F.when(F.col("user_created_at") >= recent_cut, 1).otherwise(0).alias("first_time_donor"),
         F.when(is_recurring, 1).otherwise(0).alias("recurring_donor"),
         F.when(is_recurring, F.round(F.col("__plan_sum"), 0)).otherwise(F.lit(0))
-        .cast("decimal(38,2)").alias("recurring_donor_amount"),
+        .cast(MONEY).alias("recurring_donor_amount"),
         deployment_type().alias("mail_deployment_type"),
         "mailing_id", "subject_line", "campaigner_first_name", "campaigner_last_name", "team",
-        F.col("fundraiser_sum").cast("decimal(38,2)").alias("fundraiser_sum"),
+        F.col("fundraiser_sum").cast(MONEY).alias("fundraiser_sum"),
         F.col("number_of_donators").cast("bigint").alias("number_of_donators"),
         F.col("expected_send_count").alias("emails_sent"),
         F.col("amount").cast("double").alias("average_donation"),
-        F.col("amount").alias("highest_donation"), F.col("amount").alias("minimum_donation"),
+        F.col("amount").alias("highest_donation"), F.col("amount").alias("minimumn_donation"),
         percent_growth("number_of_donators", "__prev").cast("bigint").alias("donator_growth"),
         open_rate.alias("open_rate"))
 

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from canvass.functions.reserved import safe_name
 from canvass.functions.time import ts_lit
 from canvass.operators.layout import with_layout
-from canvass.plans.tables import key_stats, rename_reserved
+from canvass.plans.tables import key_stats, rename_reserved, widened
 from canvass.sources.versioned import VersionedTable, conform
 
 FULL_COPY, UPSERT, NOTHING, FAIL = "full_copy", "upsert", "nothing", "fail"
@@ -150,7 +150,8 @@ def sync_full(source: DataFrame, dest_root: str, if_exists: str = "drop",
     """Replace the destination with a full copy of the source.
 
     ``drop`` replaces the definition with the source's; ``truncate`` keeps
-    the destination's columns and types and casts the source to them.
+    the destination's columns and types and casts the source to them. Like
+    every sync into an existing table, it widens declared text columns first.
     """
     if if_exists not in ("drop", "truncate"):
         raise ValueError(f"if_exists must be 'drop' or 'truncate', not {if_exists!r}")
@@ -158,7 +159,7 @@ def sync_full(source: DataFrame, dest_root: str, if_exists: str = "drop",
     table = VersionedTable(spark, dest_root)
     rows = _prepare(source)
     if if_exists == "truncate" and table.exists():
-        rows = conform(rows, table.schema())
+        rows = conform(rows, widened(table.schema(), rows))
     table.replace(with_layout(rows, safe_name(distkey) if distkey else None,
                               safe_name(sortkey) if sortkey else None))
     src_n, dest_n = _counts(source, table)
@@ -190,7 +191,7 @@ def sync_append(source: DataFrame, dest_root: str, key: str, distinct_check: boo
         table.replace(with_layout(rows, *layout))
         action = "full_copy"
     else:
-        table.append(with_layout(conform(rows, current.schema), *layout))
+        table.append(with_layout(conform(rows, widened(current.schema, rows)), *layout))
         action = "appended"
     src_n, dest_n = _counts(source, table, source_rows)
     copied = dest_n - before
@@ -231,9 +232,10 @@ def sync_upsert(source: DataFrame, dest_root: str, key: str | list[str], updated
         delta = changed_since(rows, col, decision.dest_max)
         if not distinct_check:
             delta = newest_per_key(delta, keys, col)
-        delta = conform(delta, current.schema)
+        schema = widened(current.schema, delta)
+        delta = conform(delta, schema)
         kept = current.join(delta.select(*keys), keys, "left_anti")
-        table.replace(with_layout(kept.unionByName(delta), *layout))
+        table.replace(with_layout(conform(kept.unionByName(delta), schema), *layout))
         action = UPSERT
     src_n, dest_n = _counts(source, table, decision.source_rows)
     return SyncStatus(names[0], names[1], "incremental", action, src_n, dest_n, None,

@@ -18,11 +18,16 @@ from canvass.functions.reserved import RESERVED_WORDS, safe_name
 from canvass.functions.rules import email_key
 from canvass.functions.time import ts_lit
 from canvass.operators.ids import dense_ids
+from canvass.operators.paging import with_pages, write_pages
 from canvass.plans import defaults
+from canvass.session import fresh_path
 from canvass.sources.crm import Crm
 
 log = logging.getLogger("canvass.tables")
 
+# Column metadata that holds a text column's declared width in bytes.
+WIDTH = "max_bytes"
+
 
 def rename_reserved(df: DataFrame, words=RESERVED_WORDS) -> DataFrame:
     """Append ``_col`` to every column whose upper-cased name is reserved."""
@@ -52,11 +57,45 @@ def string_width_profile(df: DataFrame, columns: list[str] | None = None,
     return row.select(F.inline(F.array(*entries)))
 
 
-def widened_widths(df: DataFrame, declared: dict[str, int]) -> dict[str, int]:
-    """Column widths (bytes) a destination needs for ``df``: the declared
-    width or the widest incoming value, whichever is larger."""
-    profile = string_width_profile(df, list(declared)).collect()
-    return {r["column_name"]: max(declared[r["column_name"]], r["max_bytes"] or 0) for r in profile}
+def declared_widths(schema: T.StructType) -> dict[str, int]:
+    """Width in bytes of each text column that has one declared."""
+    return {f.name: f.metadata[WIDTH] for f in schema.fields if WIDTH in f.metadata}
+
+
+def declare_widths(schema: T.StructType, widths: dict[str, int]) -> T.StructType:
+    """``schema`` with column widths. They are stored with the table."""
+    return T.StructType([
+        T.StructField(f.name, f.dataType, f.nullable, {**f.metadata, WIDTH: widths[f.name]})
+        if f.name in widths else f for f in schema.fields])
+
+
+def widened(schema: T.StructType, rows: DataFrame) -> T.StructType:
+    """A table definition that ``rows`` fit into: each declared width is raised
+    to the longest incoming value. No width shrinks, and without declared
+    widths nothing is read."""
+    declared = {name: width for name, width in declared_widths(schema).items() if name in rows.columns}
+    if not declared:
+        return schema
+    longest = {r["column_name"]: r["max_bytes"] or 0
+               for r in string_width_profile(rows, list(declared)).collect()}
+    wider = {name: longest[name] for name, width in declared.items() if longest[name] > width}
+    if wider:
+        log.info("widened text columns: %s", wider)
+    return declare_widths(schema, wider)
+
+
+def width_changes(before: T.StructType, source: DataFrame, dest: DataFrame) -> DataFrame:
+    """Per text column with a declared width: that width, the longest source
+    value, the width after a load and the longest value that it loaded."""
+    declared, final = declared_widths(before), declared_widths(dest.schema)
+    incoming, loaded = [string_width_profile(df, list(declared)).select(
+        "column_name", F.coalesce("max_bytes", F.lit(0)).alias(name))
+        for df, name in ((source, "longest_bytes"), (dest, "longest_loaded_bytes"))]
+    def width(of: dict[str, int]):
+        return F.create_map(*[F.lit(x) for pair in of.items() for x in pair])[F.col("column_name")]
+    return incoming.join(loaded, "column_name").select(
+        "column_name", width(declared).alias("declared_bytes"), "longest_bytes",
+        width(final).alias("final_bytes"), "longest_loaded_bytes")
 
 
 def check_constraints(df: DataFrame, primary_key: str, not_null: list[str],
@@ -144,8 +183,23 @@ def run_changed_rows(spark: SparkSession, data_dir: str, cutoff=defaults.SYNC_CU
     return delta
 
 
+def run_export_changes_in_pages(spark: SparkSession, data_dir: str, cutoff=defaults.SYNC_CUTOFF,
+                                page_size: int = defaults.PAGE_SIZE, path: str | None = None) -> DataFrame:
+    """Supporters changed since ``cutoff`` in numbered pages, written to
+    ``path``, where ``operators.paging.read_page`` finds any of them."""
+    path = path or fresh_path(spark, "changed-supporters")
+    write_pages(changed_rows(Crm(spark, data_dir).supporters, "updated_at", cutoff), ["updated_at", "id"], path)
+    return with_pages(spark.read.parquet(path), page_size)
+
+
 # Reference SQL (DuckDB).
 
+EXPORT_CHANGES_IN_PAGES_SQL = """
+SELECT (row_number() OVER (ORDER BY updated_at, id) - 1) // 1000 + 1 AS page,
+       (row_number() OVER (ORDER BY updated_at, id) - 1) % 1000 + 1 AS row_in_page, *
+FROM supporters WHERE updated_at >= TIMESTAMP '2024-07-01 00:00:00'
+"""
+
 STRING_WIDTH_PROFILE_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, max(strlen({c}))::INT AS max_bytes, "
     f"max(length({c}))::INT AS max_chars, count(*) FILTER (WHERE strlen({c}) > 256) AS over_256 "

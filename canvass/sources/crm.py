@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 CRM_TABLES = (
     "supporters", "subscriptions", "locations", "mailings", "mailing_subjects",
     "campaigners", "actions", "opens", "donations", "payments",
-    "recurring_plans", "report_files",
+    "recurring_plans", "report_files", "action_pages", "mailing_recipients", "change_log",
 )
 
 
@@ -93,3 +93,15 @@ class Crm:
     @cached_property
     def report_files(self) -> DataFrame:
         return self.table("report_files")
+
+    @cached_property
+    def action_pages(self) -> DataFrame:
+        return self.table("action_pages")
+
+    @cached_property
+    def mailing_recipients(self) -> DataFrame:
+        return self.table("mailing_recipients")
+
+    @cached_property
+    def change_log(self) -> DataFrame:
+        return self.table("change_log")

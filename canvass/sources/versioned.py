@@ -7,8 +7,9 @@ committer writes ``_SUCCESS`` only when the whole job has committed, and the
 current version is the highest-numbered folder that has it. A job that dies
 half-way leaves a folder without the marker, which readers ignore, so a
 restart simply writes the next version. An append writes a folder of its own,
-``v<number>-<token>.add-<token>``, which belongs to that version and counts
-under the same rule. Old versions stay readable.
+``v<number>-<token>.add-<number>-<token>``, which belongs to that version and
+counts under the same rule. The last one written holds the column definitions.
+Old versions stay readable.
 """
 
 from __future__ import annotations
@@ -59,10 +60,15 @@ class VersionedTable:
         path = self.current_path()
         if path is None:
             return None
-        version = self.spark.read.parquet(path)
-        added = [f"{self.root}/{name}" for name in self._committed()
-                 if f"{self.root}/{name}".startswith(f"{path}.add-")]
-        return self.spark.read.schema(version.schema).parquet(path, *added) if added else version
+        added = self._added(path)
+        if not added:
+            return self.spark.read.parquet(path)
+        return self.spark.read.schema(self.spark.read.parquet(added[-1]).schema).parquet(path, *added)
+
+    def _added(self, version: str) -> list[str]:
+        """Folders appended to a version, in the order they were written."""
+        return [f"{self.root}/{name}" for name in self._committed()
+                if f"{self.root}/{name}".startswith(f"{version}.add-")]
 
     def schema(self) -> StructType | None:
         df = self.read()
@@ -90,7 +96,7 @@ class VersionedTable:
         current = self.current_path()
         if current is None:
             return self.replace(df)
-        path = f"{current}.add-{uuid.uuid4().hex[:8]}"
+        path = f"{current}.add-{len(self._added(current)) + 1:08d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
         return path
 
@@ -103,10 +109,11 @@ class VersionedTable:
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Select and cast ``df``'s columns to a table definition, by name."""
+    """Select and cast ``df``'s columns to a table definition, by name. Facts
+    declared about a column, such as its width, are kept."""
     have = set(df.columns)
-    cols = [(F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in schema.fields]
+    cols = [(F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(
+        f.name, metadata=f.metadata) for f in schema.fields]
     return df.select(*cols)
 
 

@@ -80,7 +80,8 @@ def test_recent_actor_at_cutoff_excluded(spark, sf0001, scratch):
 
 def test_summary_fan_out_and_open_rate(spark, sf0001, scratch):
     # One gift of 10 by a user with two actions on one mailing that has three
-    # recent opens: the joined rows repeat the gift 2 x 3 times.
+    # recent opens, one of them exported twice: the joined rows repeat the gift
+    # 2 x 3 times.
     root = write_crm(
         spark, sf0001, os.path.join(scratch, "crm"),
         supporters=[person(1)],
@@ -88,7 +89,7 @@ def test_summary_fan_out_and_open_rate(spark, sf0001, scratch):
         mailings=[{"id": 1, "created_at": ts("2024-01-01 00:00:00"), "status": "sent",
                    "expected_send_count": 0, "campaigner_id": None}],
         opens=[{"id": i, "user_id": 7, "mailing_id": 1, "created_at": ts("2024-12-20 00:00:00")}
-               for i in (1, 2, 3)],
+               for i in (1, 2, 3, 3)],
         donations=[{"id": 10, "user_id": 1, "action_id": 1, "created_at": ts("2024-03-05 00:00:00"),
                     "updated_at": ts("2024-03-05 00:00:00"), "status": "completed",
                     "total": 10}],
