@@ -6,8 +6,10 @@ no more than others, and no document is compared with another.
 
 Most passages occur once, and they are ruled out first. The smallest hash among a
 passage's shorter runs of words is its anchor. Neighbouring passages mostly share
-theirs, so there is one anchor for some fifteen words. Only passages whose anchor
-occurs in two documents are hashed themselves.
+theirs, so there is one anchor for some twenty words. An anchor that one document
+holds rules its passages out. Where all documents with an anchor have the same
+passages around it, as copies do, the earliest keeps them. Only the others, at the
+edges of what is shared, are compared passage by passage.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from canvass.llm.segments import in_slices
 from canvass.sources.crm import read_table
 
 WINDOW = 50
-ANCHOR = 20  # words of the runs that anchors are chosen from
+ANCHOR = 12  # words of the runs that anchors are chosen from
 
 
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -58,15 +60,16 @@ def chained(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def anchored_runs(texts: pa.Array, window: int, anchor: int) -> tuple[np.ndarray, ...]:
     """Stretches of neighbouring windows with one anchor: text number, first
-    window's start, number of windows and the anchor."""
+    window's start, number of windows, the anchor and a hash of all windows."""
     words, counts = hashed_words(texts)
     least = over_runs(over_runs(words, anchor, chained), window - anchor + 1, np.minimum)
     ends = np.cumsum(counts)
     text = np.repeat(np.arange(len(counts)), counts)[:len(least)]
     starts = np.flatnonzero(np.arange(len(least)) + window <= ends[text]) if len(least) else np.zeros(0, np.int64)
-    text, least = text[starts], least[starts]
+    text, least, whole = text[starts], least[starts], over_runs(words, window, chained)[starts]
     first = np.flatnonzero(np.diff(least, prepend=~least[:1]).astype(bool) | np.diff(text, prepend=-1).astype(bool))
-    return text[first], (starts - (ends - counts)[text])[first], np.diff(first, append=len(least)), least[first]
+    return (text[first], (starts - (ends - counts)[text])[first], np.diff(first, append=len(least)), least[first],
+            np.add.reduceat(whole, first) if len(first) else whole)
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW,
@@ -81,21 +84,24 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     key are not compared with each other.
     """
     spark = docs.sparkSession
-    rows = docs.select(docs[key].alias("id"), F.xxhash64(docs[text]).alias("copy"), docs[text].alias("text"),
+    rows = docs.select(docs[key].alias("id"), F.hash(docs[text]).alias("copy"), docs[text].alias("text"),
                        F.struct(*[docs[c] for c in docs.columns if c != text]).alias("row"))
     id_type = rows.schema["id"].dataType.simpleString()
 
     def finding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, 2):
-            number, at, n, hashes = anchored_runs(batch.column(2), window, anchor)
+            number, at, n, anchors, whole = anchored_runs(batch.column(2), window, anchor)
             yield pa.record_batch([batch.column(0).take(pa.array(number)), batch.column(1).take(pa.array(number)),
-                                   at.astype(np.int32), n.astype(np.int32), hashes.view(np.int64)],
-                                  ["id", "copy", "at", "n", "anchor"])
+                                   at.astype(np.int32), n.astype(np.int32), anchors.view(np.int64), whole.view(np.int64)],
+                                  ["id", "copy", "at", "n", "anchor", "whole"])
 
     runs = rows.where("id IS NOT NULL").select("id", "copy", "text").mapInArrow(
-        finding, f"id {id_type}, copy long, at int, n int, anchor long")
-    shared = runs.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    wanted = runs.join(shared.select("anchor"), "anchor").groupBy("id", "copy").agg(
+        finding, f"id {id_type}, copy int, at int, n int, anchor long, whole long")
+    shared = runs.groupBy("anchor").agg(
+        F.min("id").alias("low"), F.max("id").alias("high"),
+        (F.min("whole") != F.max("whole")).alias("differ")).where("low < high").drop("high")
+    known = saved(runs.drop("whole").join(shared, "anchor").where("differ OR low < id").drop("low"))
+    open_runs = known.where("differ").groupBy("id", "copy").agg(
         F.collect_set(F.struct("at", "n", "anchor")).alias("runs"))
 
     def hashing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,36 +115,40 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
             ends = np.cumsum(n)
             picked = hashes[np.arange(n.sum()) + np.repeat(begin - (ends - n), n)]
             yield pa.record_batch([
-                batch.column(0).take(pa.array(number)), batch.column(1).take(pa.array(number)), at, anchors,
+                batch.column(0).take(pa.array(number)), batch.column(1).take(pa.array(number)), at,
+                anchors.astype(np.int32),
                 pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(picked))],
-                ["id", "copy", "at", "anchor", "hashes"])
+                ["id", "copy", "at", "check", "hashes"])
 
-    hashed = saved(rows.join(wanted, ["id", "copy"]).select("id", "copy", "text", "runs").mapInArrow(
-        hashing, f"id {id_type}, copy long, at int, anchor long, hashes array<long>"))
-    first = hashed.select("id", "anchor", F.explode("hashes").alias("hash")).groupBy("anchor", "hash").agg(
+    # Windows are equal if their hashes and half of their anchors are: 96 bits.
+    hashed = saved(rows.join(open_runs, ["id", "copy"]).select("id", "copy", "text", "runs").mapInArrow(
+        hashing, f"id {id_type}, copy int, at int, check int, hashes array<long>"))
+    first = hashed.select("id", "check", F.explode("hashes").alias("hash")).groupBy("hash", "check").agg(
         F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
-    windows = hashed.select("id", "copy", "at", "anchor", F.posexplode("hashes").alias("next", "hash"))
-    removed = windows.join(first, ["anchor", "hash"]).where("first < id").groupBy("id", "copy").agg(
-        F.collect_set(F.col("at") + F.col("next")).alias("starts"))
+    windows = hashed.select("id", "copy", "at", "check", F.posexplode("hashes").alias("next", "hash")).select(
+        "hash", "check", "id", "copy", (F.col("at") + F.col("next")).alias("at"))
+    later = windows.join(first, ["hash", "check"]).where("first < id").select("id", "copy", "at", F.lit(1).alias("n"))
+    removed = later.unionByName(known.where("NOT differ").select("id", "copy", "at", "n")).groupBy("id", "copy").agg(
+        F.collect_set(F.struct("at", "n")).alias("removed"))
 
     def cutting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, 1):
             found = []
-            for words, starts in zip(pc.fill_null(batch.column(1).cast(pa.binary()), b""), batch.column(2)):
+            for words, runs in zip(pc.fill_null(batch.column(1).cast(pa.binary()), b""), batch.column(2)):
                 words = words.as_py().split()
                 kept = words
-                if starts.is_valid:
+                if runs.is_valid:
                     edges = np.zeros(len(words) + 1, np.int64)
-                    at = starts.values.to_numpy()
+                    at, n = [column.to_numpy() for column in runs.values.flatten()]
                     np.add.at(edges, at, 1)
-                    np.add.at(edges, at + window, -1)
+                    np.add.at(edges, at + n + window - 1, -1)
                     kept = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
                 found.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
             yield pa.record_batch([batch.column(0), *[pa.array(c) for c in zip(*found)]],
                                   ["row", "n_words", "n_removed", "kept"])
 
     row_type = rows.schema["row"].dataType.simpleString()
-    return rows.join(removed, ["id", "copy"], "left").select("row", "text", "starts").mapInArrow(
+    return rows.join(removed, ["id", "copy"], "left").select("row", "text", "removed").mapInArrow(
         cutting, f"row {row_type}, n_words long, n_removed long, kept string")
 
 
