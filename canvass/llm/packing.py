@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.llm.common import saved
-from canvass.llm.segments import encoder, in_slices, tokenizer_file
+from canvass.llm.segments import SegmentEncoder, in_slices, tokenizer_file
 from canvass.sources.crm import read_table
 
 END_OF_TEXT = 0
@@ -36,8 +36,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, with_ids: bool
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = SegmentEncoder(tokenizer)
         for batch in in_slices(batches, 1):
-            ids, ends = encoder(tokenizer).encode(batch.column(1))
+            ids, ends = encoder.encode(batch.column(1))
             rows, begin = [], 0
             for doc, end in zip(batch.column(0).to_pylist(), ends):
                 own = np.append(ids[begin:end], END_OF_TEXT).astype("<u4")

@@ -4,7 +4,8 @@ Tokenizers that split text at white space before merging give a word the
 same ids wherever it stands. A column is therefore cut in front of every run
 of white space, each distinct segment is encoded once, and the ids are put
 back in text order with array operations. Segments stay in a lookup of
-bounded size, which a worker keeps from one batch to the next.
+bounded size, which a task keeps from one batch to the next. Nothing is kept
+when a task ends, so that idle workers leave their memory to others.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -49,9 +50,9 @@ def in_slices(batches: Iterator[pa.RecordBatch], column: int,
         share = np.cumsum(sizes, dtype=np.int64) // max_bytes
         cuts = [0, *(np.flatnonzero(np.diff(share)) + 1).tolist(), batch.num_rows]
         yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
+    pa.default_memory_pool().release_unused()
 
 
-@lru_cache(maxsize=4)
 def load_tokenizer(path: str) -> Tokenizer:
     """The tokenizer at ``path`` without truncation or padding, on one thread."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -61,11 +62,9 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-def _plain_byte_level(path: str) -> tiktoken.Encoding | None:
+def _plain_byte_level(parts: dict) -> tiktoken.Encoding | None:
     """The same vocabulary and merges in a faster library, which gives equal
     ids, if the tokenizer is byte-level BPE without further steps."""
-    with open(path, encoding="utf-8") as file:
-        parts = json.load(file)
     cutter = parts["pre_tokenizer"] or {}
     if parts["normalizer"] or cutter.get("type") != "ByteLevel" or cutter.get("add_prefix_space"):
         return None
@@ -79,16 +78,23 @@ def _plain_byte_level(path: str) -> tiktoken.Encoding | None:
 
 class SegmentEncoder:
     """Encodes batches of texts with one tokenizer. At most ``max_known``
-    segments of up to ``max_bytes`` bytes are remembered."""
+    segments of up to ``max_bytes`` characters are remembered."""
 
     def __init__(self, path: str, max_known: int = 300_000, max_bytes: int = 48):
-        self.tokenizer = load_tokenizer(path)
-        self.fast = _plain_byte_level(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        with open(path, encoding="utf-8") as file:
+            parts = json.load(file)
+        self.path = path
+        self.fast = _plain_byte_level(parts)
+        self.special = [token["content"] for token in parts["added_tokens"]]
         self.max_known = max_known
         self.max_bytes = max_bytes
         self._forget()
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The tokenizer itself, loaded for the first text that needs it."""
+        return load_tokenizer(self.path)
+
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.lengths = np.zeros(0, dtype=np.int64)
@@ -155,9 +161,3 @@ class SegmentEncoder:
         cut[edges] = True
         offsets = np.flatnonzero(cut)
         return offsets, data, np.searchsorted(offsets, edges[1:])
-
-
-@lru_cache(maxsize=2)
-def encoder(path: str) -> SegmentEncoder:
-    """This worker's encoder for the tokenizer at ``path``."""
-    return SegmentEncoder(path)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from canvass.llm.segments import encoder, in_slices, load_tokenizer, tokenizer_file
+from canvass.llm.segments import SegmentEncoder, in_slices, tokenizer_file
 from canvass.sources.crm import read_table
 
 AGREEING = 3  # tokens that both chunks must share on either side of a boundary
@@ -74,14 +74,15 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048, huge: int =
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = SegmentEncoder(tokenizer)
         for batch in in_slices(batches, 1):
             texts = pc.fill_null(batch.column(1), "")
             sizes = pc.binary_length(texts).to_numpy()
             long = sizes > huge
-            _, ends = encoder(tokenizer).encode(pc.if_else(pa.array(long), "", texts))
+            _, ends = encoder.encode(pc.if_else(pa.array(long), "", texts))
             counts = np.diff(ends, prepend=0)
             for i in np.flatnonzero(long):
-                counts[i] = count_huge(texts[i].as_py(), load_tokenizer(tokenizer), huge, overlap)
+                counts[i] = count_huge(texts[i].as_py(), encoder.tokenizer, huge, overlap)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(counts, pa.int64())],
                 names=["doc_id", "n_bytes", "n_tokens"])
