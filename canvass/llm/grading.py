@@ -49,14 +49,20 @@ def tokens_of(text: Column) -> Column:
     return let(F.split(F.lower(text), "[^\\p{L}\\p{N}]+"), features)
 
 
-def _features(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document, feature and value: damped counts, scaled to unit length."""
-    counts = np.diff(lists.offsets.to_numpy())
-    cells, times = np.unique(np.repeat(np.arange(len(counts)), counts) * FEATURES
-                             + lists.flatten().to_numpy(), return_counts=True)
-    doc, feature, value = cells // FEATURES, cells % FEATURES, 1 + np.log(times)
-    length = np.sqrt(np.bincount(doc, value ** 2, len(counts)))
-    return doc, feature, value / length[doc]
+def _features(lists: pa.ListArray, at_once: int = 250) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, feature and value: damped counts, scaled to unit length. Only
+    ``at_once`` documents are counted at a time, to save memory."""
+    parts = []
+    for begin in range(0, max(len(lists), 1), at_once):
+        some = lists.slice(begin, at_once)
+        counts = np.diff(some.offsets.to_numpy())
+        cells, times = np.unique(np.repeat(np.arange(len(counts)), counts) * FEATURES
+                                 + some.flatten().to_numpy(), return_counts=True)
+        doc, value = cells // FEATURES, 1 + np.log(times)
+        length = np.sqrt(np.bincount(doc, value ** 2, len(counts)))
+        parts.append(((begin + doc).astype(np.int32), (cells % FEATURES).astype(np.int32), value / length[doc]))
+    doc, feature, value = zip(*parts)
+    return np.concatenate(doc), np.concatenate(feature), np.concatenate(value)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -79,7 +85,10 @@ def fit_grades(lists: pa.ListArray, grades: np.ndarray, levels: int = 3, steps:
                rate: float = 0.3, decay: float = 1e-4) -> GradeModel:
     """Maximum likelihood by Adam over all rows; rare grades weigh more."""
     doc, feature, value = _features(lists)
-    used, feature = np.unique(feature, return_inverse=True)
+    used = np.flatnonzero(np.bincount(feature, minlength=FEATURES))
+    place = np.zeros(FEATURES, np.int32)
+    place[used] = np.arange(len(used))
+    feature = place[feature]
     counts = np.maximum(np.bincount(grades, minlength=levels), 1)
     importance = (1 / np.sqrt(counts))[grades]
     importance /= importance.sum()
@@ -131,7 +140,10 @@ def train(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> GradeModel:
     sample = labelled_sample(docs.select("doc_id", "text"), labels, most).toArrow()
     if not sample.num_rows:
         return GradeModel(np.zeros(FEATURES, np.float32), np.array([-1.0, 0.0]))
-    return fit_grades(sample.column("tokens").combine_chunks(), sample.column("grade").to_numpy())
+    model = fit_grades(sample.column("tokens").combine_chunks(), sample.column("grade").to_numpy())
+    del sample
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def grade(docs: DataFrame, model: GradeModel, keep: list[str] | None = None) -> DataFrame:
