@@ -12,6 +12,11 @@ Documents with equal signatures count as one node. Nodes meet in bands of a
 few targets and are compared there by their whole signatures. Where these leave
 it open whether a pair reaches 0.8, its runs of words are compared. Links of 0.8
 or more join nodes into classes.
+
+A group of copies can leave nearly all its pairs open. So each bucket first names
+only the best open pairs that would join its nodes, and packs the others away.
+Once the named ones are settled, most others lie within one class and need no
+comparison; those that don't are compared in the next rounds.
 """
 
 from __future__ import annotations
@@ -37,6 +42,11 @@ UNLIKE, ALIKE = 0.72, 0.88
 #: Nodes of one bucket that make a part. The parts of a larger bucket are
 #: compared two by two, so that every pair of its nodes meets.
 BUCKET = 2000
+#: Open pairs that are packed into one row until the ones before are settled.
+PACKED = 50_000
+#: In the second round, how many pairs may be named for each node. The third names all.
+AGAIN = 8
+LINKS = "a long, b long, sure boolean, nodes array<long>, pairs binary"
 _FILL = COORDINATES * (np.log(COORDINATES) + 3)  # darts that usually fill all targets
 
 
@@ -147,7 +157,7 @@ def _with_last(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBat
 def _similar(bucket: np.ndarray, node: np.ndarray, signature: np.ndarray) -> pa.RecordBatch:
     group = np.arange(len(node))  # the first row of each row's group so far
     links: list[tuple[int, int]] = []
-    unsure = [np.zeros((0, 2), np.int64)]
+    unsure = [np.zeros((0, 3))]
     left = np.arange(len(node))
     for ahead in range(1, len(node)):
         left = left[left + ahead < len(node)]
@@ -159,8 +169,8 @@ def _similar(bucket: np.ndarray, node: np.ndarray, signature: np.ndarray) -> pa.
             same = (signature[some] == signature[some + ahead]).mean(axis=1)
             # One byte of a dart agrees by chance once in 256 times.
             same = (same - 1 / 256) / (1 - 1 / 256)
-            near = some[(same >= UNLIKE) & (same < ALIKE)]
-            unsure.append(np.column_stack([near, near + ahead]))
+            near = (same >= UNLIKE) & (same < ALIKE)
+            unsure.append(np.column_stack([some[near], some[near] + ahead, same[near]]))
             for i in some[same >= ALIKE]:
                 links.append((node[i], node[i + ahead]))
                 one, other = sorted((_root(group, i), _root(group, i + ahead)))
@@ -168,10 +178,54 @@ def _similar(bucket: np.ndarray, node: np.ndarray, signature: np.ndarray) -> pa.
         while (group != group[group]).any():
             group = group[group]
     open_ = np.concatenate(unsure)
+    open_ = open_[np.argsort(-open_[:, 2], kind="stable"), :2].astype(np.int64)
+    return _named(np.array(links, np.int64).reshape(-1, 2), node, group, open_, 1)
+
+
+def _named(links: np.ndarray, node: np.ndarray, group: np.ndarray, open_: np.ndarray,
+           times: int | None) -> pa.RecordBatch:
+    """Rows of ``LINKS``: the sure ``links``, then ``open_`` pairs of places in
+    ``node``, best first. Pairs within a ``group`` are settled. Of the others, the
+    best that join the groups are named, ``times`` over, or all; the rest is packed."""
     open_ = open_[group[open_[:, 0]] != group[open_[:, 1]]]
-    pairs = np.concatenate([np.array(links, np.int64).reshape(-1, 2), node[open_]])
-    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]),
-                                       pa.array(np.arange(len(pairs)) < len(links))], names=["a", "b", "sure"])
+    named = [links]
+    for _ in range(times or 0):
+        chosen = _joining(group, open_)
+        named.append(node[open_[chosen]])
+        open_ = open_[~chosen]
+    if times is None:
+        named.append(node[open_])
+        open_ = open_[:0]
+    packed = []
+    for at in range(0, len(open_), PACKED):
+        own, places = np.unique(open_[at:at + PACKED], return_inverse=True)
+        packed.append((node[own], places.astype("<i4").tobytes()))
+    pairs, none = np.concatenate(named), [None] * len(packed)
+    blank = [None] * len(pairs)
+    return pa.RecordBatch.from_arrays([
+        pa.array([*pairs[:, 0].tolist(), *none], pa.int64()), pa.array([*pairs[:, 1].tolist(), *none], pa.int64()),
+        pa.array([*(np.arange(len(pairs)) < len(links)).tolist(), *none], pa.bool_()),
+        pa.array([*blank, *[n for n, _ in packed]], pa.list_(pa.int64())),
+        pa.array([*blank, *[p for _, p in packed]], pa.binary())], names=["a", "b", "sure", "nodes", "pairs"])
+
+
+def _joining(group: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Marks those of ``pairs``, best first, that join all groups which any of
+    them join, and no more: in turns, every group takes its best pair."""
+    group, chosen = group.copy(), np.zeros(len(pairs), bool)
+    left = np.arange(len(pairs))
+    while len(left):
+        best = np.full(len(group), len(pairs))
+        for side in (0, 1):
+            np.minimum.at(best, group[pairs[left, side]], left)
+        for i in np.unique(best[best < len(pairs)]):
+            one, other = sorted((_root(group, group[pairs[i, 0]]), _root(group, group[pairs[i, 1]])))
+            if one != other:
+                group[other], chosen[i] = one, True
+        while (group != group[group]).any():
+            group = group[group]
+        left = left[group[pairs[left, 0]] != group[pairs[left, 1]]]
+    return chosen
 
 
 def _root(group: np.ndarray, i: int) -> int:
@@ -181,8 +235,8 @@ def _root(group: np.ndarray, i: int) -> int:
 
 
 def _links(signed: DataFrame) -> DataFrame:
-    """Links ``a, b, sure`` between nodes, enough to join each class. Those that
-    are not ``sure`` may be just under the limit."""
+    """Links ``a, b, sure`` between nodes. Those that are not ``sure`` may be just
+    under the limit. Rows with ``nodes`` and ``pairs`` hold further such pairs."""
     entries = signed.select("node", F.explode("bands").alias("bucket")).distinct()
     shared = entries.groupBy("bucket").agg(F.count("*").alias("nodes")).where("nodes > 1").select(
         "bucket", F.ceil(F.col("nodes") / BUCKET).alias("parts"))
@@ -195,7 +249,7 @@ def _links(signed: DataFrame) -> DataFrame:
            .select("node", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("bucket")))
     signatures_ = signed.select("node", "signature").dropDuplicates(["node"])
     ready = met.join(signatures_, "node").repartition("bucket").sortWithinPartitions("bucket", "node")
-    return ready.mapInArrow(_link, "a long, b long, sure boolean")
+    return ready.mapInArrow(_link, LINKS)
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,6 +280,41 @@ def _verified(links: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFram
     return links.where("sure").select("a", "b").unionAll(pairs.mapInArrow(_compare, "a long, b long"))
 
 
+def _unpacked(links: DataFrame, classes: DataFrame, times: int | None) -> DataFrame:
+    """The packed pairs of ``links`` that ``classes`` (node, component) leave
+    apart, as rows of ``LINKS``: ``times`` pairs named for each node, or all."""
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                node = np.array([m["node"] for m in row["members"]], np.int64)
+                component = [m["component"] for m in row["members"]]
+                _, first, of = np.unique(component, return_index=True, return_inverse=True)
+                pairs = np.frombuffer(row["pairs"], "<i4").reshape(-1, 2).astype(np.int64)
+                yield _named(np.zeros((0, 2), np.int64), node, first[of], pairs, times)
+
+    rows = saved(links.where("nodes is not null").select(F.monotonically_increasing_id().alias("row"), "nodes", "pairs"))
+    member = F.struct("place", "node", F.coalesce("component", "node").alias("component"))
+    members = rows.select("row", F.posexplode("nodes").alias("place", "node")).join(classes, "node", "left").groupBy(
+        "row").agg(F.array_sort(F.collect_list(member)).alias("members"))
+    return saved(rows.join(members, "row").select("members", "pairs").mapInArrow(name, LINKS))
+
+
+def _classes(signed: DataFrame, texts: DataFrame) -> DataFrame:
+    """``node, component`` of all nodes that are similar to another one."""
+    links = saved(_links(signed))
+    joined = saved(_verified(links.where("a is not null"), signed, texts))
+    classes = linked_components(joined)
+    for times in (AGAIN, None):
+        if links.where("nodes is not null").isEmpty():
+            break
+        links = _unpacked(links, classes, times)
+        if links.isEmpty():
+            break
+        joined = saved(joined.unionAll(_verified(links.where("a is not null"), signed, texts)))
+        classes = linked_components(joined)
+    return classes
+
+
 def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``id, text_hash, class_id`` for every row of ``docs`` with a word in its text.
 
@@ -238,7 +327,7 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text")
     signed = saved(
         texts.mapInArrow(_sign, "id long, text_hash long, signature binary, bands array<long>")
         .withColumn("node", F.xxhash64("signature", "bands")))
-    found = linked_components(_verified(saved(_links(signed)), signed, texts.select("text_hash", "words")))
+    found = _classes(signed, texts.select("text_hash", "words"))
     rows = signed.select("id", "text_hash", "node").join(found, "node", "left").select(
         "id", "text_hash", F.coalesce("component", "node").alias("class"))
     firsts = rows.groupBy("class").agg(F.min(F.struct("id", "text_hash")).alias("class_id"))

@@ -1,5 +1,7 @@
 """Which documents are linked as near copies."""
 
+import numpy as np
+
 from canvass.llm import near_duplicates
 
 
@@ -21,3 +23,31 @@ def test_only_pairs_that_reach_the_limit_are_linked(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.id: r.class_id.id for r in near_duplicates.duplicate_classes(docs).collect()}
     assert got == {i: i - 1 if i % 4 == 1 else i for i in range(len(texts))}
+
+
+def test_open_pairs_of_a_group_are_settled_in_rounds(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PACKED", 40)
+    monkeypatch.setattr(near_duplicates, "AGAIN", 2)
+    # Made-up copies, each with its own changes, so that most pairs are near the limit.
+    base = [f"w{i}" for i in range(400)]
+    texts = []
+    for k in range(40):
+        words = list(base)
+        for at in range(3 + k % 5):
+            words[(k * 37 + at * 31) % 400] = f"own{k}x{at}"
+        texts.append(" ".join(words))
+    runs = [{tuple(t.split()[i:i + 5]) for i in range(396)} for t in texts]
+    expected = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if len(runs[i] & runs[j]) >= 0.8 * len(runs[i] | runs[j]):
+                expected = [min(expected[i], expected[j]) if e in (expected[i], expected[j]) else e for e in expected]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.id: r.class_id.id for r in near_duplicates.duplicate_classes(docs).collect()}
+    assert 1 < len(set(expected)) < len(texts)
+    assert got == dict(enumerate(expected))
+
+
+def test_best_pairs_join_all_groups():
+    pairs = np.array([[0, 1], [1, 2], [0, 2], [3, 4], [2, 3], [0, 4]])
+    assert near_duplicates._joining(np.arange(6), pairs).tolist() == [True, True, False, True, True, False]
