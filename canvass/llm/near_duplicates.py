@@ -13,10 +13,9 @@ few targets and are compared there by their whole signatures. Where these leave
 it open whether a pair reaches 0.8, its runs of words are compared. Links of 0.8
 or more join nodes into classes.
 
-A group of copies can leave nearly all its pairs open. So each bucket first names
-only the best open pairs that would join its nodes, and packs the others away.
-Once the named ones are settled, most others lie within one class and need no
-comparison; those that don't are compared in the next rounds.
+A group of copies can leave nearly all its pairs open. So a bucket hands on the
+nodes of its open pairs as one set, and all pairs of a set are compared at once,
+by a product of matrices that say which node has which run.
 """
 
 from __future__ import annotations
@@ -42,11 +41,8 @@ UNLIKE, ALIKE = 0.72, 0.88
 #: Nodes of one bucket that make a part. The parts of a larger bucket are
 #: compared two by two, so that every pair of its nodes meets.
 BUCKET = 2000
-#: Open pairs that are packed into one row until the ones before are settled.
-PACKED = 50_000
-#: In the second round, how many pairs may be named for each node. The third names all.
-AGAIN = 8
-LINKS = "a long, b long, sure boolean, nodes array<long>, pairs binary"
+#: Numbers in one piece of the matrix that compares a set of nodes.
+CELLS = 4_000_000
 _FILL = COORDINATES * (np.log(COORDINATES) + 3)  # darts that usually fill all targets
 
 
@@ -128,19 +124,28 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between similar nodes of each bucket, ``sure`` or still to compare;
-    rows come sorted by bucket. Nodes that are joined already are not compared again."""
-    rest = None
+    """Links ``a, b`` between similar nodes of each bucket, and sets of ``nodes``
+    still to compare. Nodes that are joined already are not compared again."""
+    for part in _whole(batches, "bucket"):
+        signature = np.frombuffer(b"".join(part.column("signature").to_pylist()), np.uint8)
+        yield _similar(part.column("bucket").to_numpy(), part.column("node").to_numpy(),
+                       signature.reshape(-1, COORDINATES))
+
+
+def _whole(batches: Iterator[pa.RecordBatch], group: str) -> Iterator[pa.Table]:
+    """The rows of ``batches``, sorted by ``group``, with no group cut in two."""
+    rest: list[pa.RecordBatch] = []
     for batch, last in _with_last(batches):
-        table = pa.Table.from_batches([batch]) if rest is None else pa.concat_tables(
-            [rest, pa.Table.from_batches([batch])])
-        bucket = table.column("bucket").to_numpy()
-        stop = len(bucket) if last else int(np.searchsorted(bucket, bucket[-1]))
-        rest = table.slice(stop)
+        values = batch.column(group).to_numpy()
+        stop = len(values) if last else int(np.searchsorted(values, values[-1]))
+        if rest and not stop and values[0] != rest[0].column(group)[0].as_py():
+            yield pa.Table.from_batches(rest).combine_chunks()
+            rest = []
         if stop:
-            part = table.slice(0, stop).combine_chunks()
-            yield _similar(bucket[:stop], part.column("node").to_numpy(), np.frombuffer(
-                b"".join(part.column("signature").to_pylist()), np.uint8).reshape(stop, COORDINATES))
+            yield pa.Table.from_batches([*rest, batch.slice(0, stop)]).combine_chunks()
+            rest = []
+        if stop < len(values):
+            rest.append(batch.slice(stop))
 
 
 def _with_last(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, bool]]:
@@ -157,7 +162,7 @@ def _with_last(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBat
 def _similar(bucket: np.ndarray, node: np.ndarray, signature: np.ndarray) -> pa.RecordBatch:
     group = np.arange(len(node))  # the first row of each row's group so far
     links: list[tuple[int, int]] = []
-    unsure = [np.zeros((0, 3))]
+    unsure = [np.zeros((0, 2), np.int64)]
     left = np.arange(len(node))
     for ahead in range(1, len(node)):
         left = left[left + ahead < len(node)]
@@ -169,8 +174,8 @@ def _similar(bucket: np.ndarray, node: np.ndarray, signature: np.ndarray) -> pa.
             same = (signature[some] == signature[some + ahead]).mean(axis=1)
             # One byte of a dart agrees by chance once in 256 times.
             same = (same - 1 / 256) / (1 - 1 / 256)
-            near = (same >= UNLIKE) & (same < ALIKE)
-            unsure.append(np.column_stack([some[near], some[near] + ahead, same[near]]))
+            near = some[(same >= UNLIKE) & (same < ALIKE)]
+            unsure.append(np.column_stack([near, near + ahead]))
             for i in some[same >= ALIKE]:
                 links.append((node[i], node[i + ahead]))
                 one, other = sorted((_root(group, i), _root(group, i + ahead)))
@@ -178,54 +183,13 @@ def _similar(bucket: np.ndarray, node: np.ndarray, signature: np.ndarray) -> pa.
         while (group != group[group]).any():
             group = group[group]
     open_ = np.concatenate(unsure)
-    open_ = open_[np.argsort(-open_[:, 2], kind="stable"), :2].astype(np.int64)
-    return _named(np.array(links, np.int64).reshape(-1, 2), node, group, open_, 1)
-
-
-def _named(links: np.ndarray, node: np.ndarray, group: np.ndarray, open_: np.ndarray,
-           times: int | None) -> pa.RecordBatch:
-    """Rows of ``LINKS``: the sure ``links``, then ``open_`` pairs of places in
-    ``node``, best first. Pairs within a ``group`` are settled. Of the others, the
-    best that join the groups are named, ``times`` over, or all; the rest is packed."""
-    open_ = open_[group[open_[:, 0]] != group[open_[:, 1]]]
-    named = [links]
-    for _ in range(times or 0):
-        chosen = _joining(group, open_)
-        named.append(node[open_[chosen]])
-        open_ = open_[~chosen]
-    if times is None:
-        named.append(node[open_])
-        open_ = open_[:0]
-    packed = []
-    for at in range(0, len(open_), PACKED):
-        own, places = np.unique(open_[at:at + PACKED], return_inverse=True)
-        packed.append((node[own], places.astype("<i4").tobytes()))
-    pairs, none = np.concatenate(named), [None] * len(packed)
-    blank = [None] * len(pairs)
+    places = np.unique(open_[group[open_[:, 0]] != group[open_[:, 1]]])
+    edges = np.flatnonzero(np.diff(bucket[places])) + 1
+    sets = [np.sort(node[own]).tolist() for own in np.split(places, edges) if len(own)]
     return pa.RecordBatch.from_arrays([
-        pa.array([*pairs[:, 0].tolist(), *none], pa.int64()), pa.array([*pairs[:, 1].tolist(), *none], pa.int64()),
-        pa.array([*(np.arange(len(pairs)) < len(links)).tolist(), *none], pa.bool_()),
-        pa.array([*blank, *[n for n, _ in packed]], pa.list_(pa.int64())),
-        pa.array([*blank, *[p for _, p in packed]], pa.binary())], names=["a", "b", "sure", "nodes", "pairs"])
-
-
-def _joining(group: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """Marks those of ``pairs``, best first, that join all groups which any of
-    them join, and no more: in turns, every group takes its best pair."""
-    group, chosen = group.copy(), np.zeros(len(pairs), bool)
-    left = np.arange(len(pairs))
-    while len(left):
-        best = np.full(len(group), len(pairs))
-        for side in (0, 1):
-            np.minimum.at(best, group[pairs[left, side]], left)
-        for i in np.unique(best[best < len(pairs)]):
-            one, other = sorted((_root(group, group[pairs[i, 0]]), _root(group, group[pairs[i, 1]])))
-            if one != other:
-                group[other], chosen[i] = one, True
-        while (group != group[group]).any():
-            group = group[group]
-        left = left[group[pairs[left, 0]] != group[pairs[left, 1]]]
-    return chosen
+        pa.array([int(a) for a, _ in links] + [None] * len(sets), pa.int64()),
+        pa.array([int(b) for _, b in links] + [None] * len(sets), pa.int64()),
+        pa.array([None] * len(links) + sets, pa.list_(pa.int64()))], names=["a", "b", "nodes"])
 
 
 def _root(group: np.ndarray, i: int) -> int:
@@ -235,8 +199,8 @@ def _root(group: np.ndarray, i: int) -> int:
 
 
 def _links(signed: DataFrame) -> DataFrame:
-    """Links ``a, b, sure`` between nodes. Those that are not ``sure`` may be just
-    under the limit. Rows with ``nodes`` and ``pairs`` hold further such pairs."""
+    """Links ``a, b`` between nodes that are surely similar, enough to join them,
+    and sets of ``nodes`` with pairs near the limit."""
     entries = signed.select("node", F.explode("bands").alias("bucket")).distinct()
     shared = entries.groupBy("bucket").agg(F.count("*").alias("nodes")).where("nodes > 1").select(
         "bucket", F.ceil(F.col("nodes") / BUCKET).alias("parts"))
@@ -249,70 +213,61 @@ def _links(signed: DataFrame) -> DataFrame:
            .select("node", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("bucket")))
     signatures_ = signed.select("node", "signature").dropDuplicates(["node"])
     ready = met.join(signatures_, "node").repartition("bucket").sortWithinPartitions("bucket", "node")
-    return ready.mapInArrow(_link, LINKS)
+    return ready.mapInArrow(_link, "a long, b long, nodes array<long>")
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs ``a, b`` whose texts, given as word hashes, are similar."""
-    for whole in batches:
-        for start in range(0, whole.num_rows, 200):
-            batch = whole.slice(start, 200)
-            sides = []
-            for lists in (batch.column(2), batch.column(3)):
-                counts = np.diff(lists.offsets.to_numpy())
-                doc, cell = shingles(lists.flatten().to_numpy().view(np.uint64), counts)
-                sides.append(np.split(cell, np.searchsorted(doc, np.arange(1, len(counts)))))
-            shared = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sides)]
-            similar = [n / (len(x) + len(y) - n) >= SIMILAR for n, x, y in zip(shared, *sides)]
-            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+    """Links ``a, b`` that join the similar nodes of each set; rows come sorted
+    by set, with the hashes of a text's words."""
+    for part in _whole(batches, "set"):
+        of, node, lists = part.column("set").to_numpy(), part.column("node").to_numpy(), part.column("words")
+        edges = [0, *(np.flatnonzero(np.diff(of)) + 1), len(of)]
+        links = [np.zeros((0, 2), np.int64)]
+        for start, stop in zip(edges, edges[1:]):
+            words = pa.concat_arrays(lists.slice(start, stop - start).chunks)
+            first = _first_similar(*shingles(words.flatten().to_numpy().view(np.uint64),
+                                             np.diff(words.offsets.to_numpy())), stop - start)
+            joined = np.flatnonzero(first != np.arange(stop - start))
+            links.append(np.column_stack([node[start + joined], node[start + first[joined]]]))
+        found = np.concatenate(links)
+        yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
+
+
+def _first_similar(doc: np.ndarray, cell: np.ndarray, documents: int) -> np.ndarray:
+    """For each document, the first one that steps of similarity lead to."""
+    size = np.bincount(doc, minlength=documents)
+    _, column, times = np.unique(cell, return_inverse=True, return_counts=True)
+    common = np.zeros((documents, documents), np.float32)
+    shared = times[column] > 1  # the others add nothing to what two have in common
+    doc, column = doc[shared], np.unique(column[shared], return_inverse=True)[1]
+    order = np.argsort(column, kind="stable")
+    doc, column = doc[order], column[order]
+    width = max(CELLS // documents, 1)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        some = slice(*np.searchsorted(column, [start, start + width]))
+        has = np.zeros((documents, min(width, int(column[-1]) + 1 - start)), np.float32)
+        has[doc[some], column[some] - start] = 1
+        common += has @ has.T
+    similar = common >= SIMILAR * (size[:, None] + size[None, :] - common)
+    np.fill_diagonal(similar, True)
+    first = np.arange(documents)
+    while True:
+        nearer = np.where(similar, first[None, :], documents).min(axis=1)
+        if (nearer == first).all():
+            return first
+        first = nearer
 
 
 def _verified(links: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
-    """``a, b`` of the sure ``links`` and of those whose ``texts`` (``text_hash,
-    words``) are similar."""
-    unsure = links.where("not sure").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    wanted = unsure.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    one_text = signed.join(wanted, "node").groupBy("node").agg(F.min("text_hash").alias("text_hash"))
+    """``a, b`` of the ``links`` and of the similar nodes in their sets, by their
+    ``texts`` (``text_hash, words``)."""
+    sets = links.where("nodes is not null").select("nodes").distinct()
+    members = saved(sets.select(F.xxhash64("nodes").alias("set"), F.explode("nodes").alias("node")))
+    one_text = signed.join(members.select("node").distinct(), "node").groupBy("node").agg(
+        F.min("text_hash").alias("text_hash"))
     words = saved(texts.join(one_text, "text_hash").dropDuplicates(["node"]).select("node", "words"))
-    pairs = (unsure.join(words.select(F.col("node").alias("a"), F.col("words").alias("one")), "a")
-             .join(words.select(F.col("node").alias("b"), F.col("words").alias("other")), "b")
-             .select("a", "b", "one", "other"))
-    return links.where("sure").select("a", "b").unionAll(pairs.mapInArrow(_compare, "a long, b long"))
-
-
-def _unpacked(links: DataFrame, classes: DataFrame, times: int | None) -> DataFrame:
-    """The packed pairs of ``links`` that ``classes`` (node, component) leave
-    apart, as rows of ``LINKS``: ``times`` pairs named for each node, or all."""
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                node = np.array([m["node"] for m in row["members"]], np.int64)
-                component = [m["component"] for m in row["members"]]
-                _, first, of = np.unique(component, return_index=True, return_inverse=True)
-                pairs = np.frombuffer(row["pairs"], "<i4").reshape(-1, 2).astype(np.int64)
-                yield _named(np.zeros((0, 2), np.int64), node, first[of], pairs, times)
-
-    rows = saved(links.where("nodes is not null").select(F.monotonically_increasing_id().alias("row"), "nodes", "pairs"))
-    member = F.struct("place", "node", F.coalesce("component", "node").alias("component"))
-    members = rows.select("row", F.posexplode("nodes").alias("place", "node")).join(classes, "node", "left").groupBy(
-        "row").agg(F.array_sort(F.collect_list(member)).alias("members"))
-    return saved(rows.join(members, "row").select("members", "pairs").mapInArrow(name, LINKS))
-
-
-def _classes(signed: DataFrame, texts: DataFrame) -> DataFrame:
-    """``node, component`` of all nodes that are similar to another one."""
-    links = saved(_links(signed))
-    joined = saved(_verified(links.where("a is not null"), signed, texts))
-    classes = linked_components(joined)
-    for times in (AGAIN, None):
-        if links.where("nodes is not null").isEmpty():
-            break
-        links = _unpacked(links, classes, times)
-        if links.isEmpty():
-            break
-        joined = saved(joined.unionAll(_verified(links.where("a is not null"), signed, texts)))
-        classes = linked_components(joined)
-    return classes
+    ready = members.join(words, "node").select("set", "node", "words").repartition("set").sortWithinPartitions("set", "node")
+    return links.where("a is not null").select("a", "b").unionAll(ready.mapInArrow(_compare, "a long, b long"))
 
 
 def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -327,7 +282,7 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text")
     signed = saved(
         texts.mapInArrow(_sign, "id long, text_hash long, signature binary, bands array<long>")
         .withColumn("node", F.xxhash64("signature", "bands")))
-    found = _classes(signed, texts.select("text_hash", "words"))
+    found = linked_components(_verified(saved(_links(signed)), signed, texts.select("text_hash", "words")))
     rows = signed.select("id", "text_hash", "node").join(found, "node", "left").select(
         "id", "text_hash", F.coalesce("component", "node").alias("class"))
     firsts = rows.groupBy("class").agg(F.min(F.struct("id", "text_hash")).alias("class_id"))

@@ -1,6 +1,7 @@
 """Which documents are linked as near copies."""
 
 import numpy as np
+import pyarrow as pa
 
 from canvass.llm import near_duplicates
 
@@ -25,9 +26,7 @@ def test_only_pairs_that_reach_the_limit_are_linked(spark):
     assert got == {i: i - 1 if i % 4 == 1 else i for i in range(len(texts))}
 
 
-def test_open_pairs_of_a_group_are_settled_in_rounds(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "PACKED", 40)
-    monkeypatch.setattr(near_duplicates, "AGAIN", 2)
+def test_open_pairs_of_a_group_are_compared_exactly(spark):
     # Made-up copies, each with its own changes, so that most pairs are near the limit.
     base = [f"w{i}" for i in range(400)]
     texts = []
@@ -48,6 +47,18 @@ def test_open_pairs_of_a_group_are_settled_in_rounds(spark, monkeypatch):
     assert got == dict(enumerate(expected))
 
 
-def test_best_pairs_join_all_groups():
-    pairs = np.array([[0, 1], [1, 2], [0, 2], [3, 4], [2, 3], [0, 4]])
-    assert near_duplicates._joining(np.arange(6), pairs).tolist() == [True, True, False, True, True, False]
+def test_sets_are_compared_in_pieces(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CELLS", 35)
+    cells = [range(0, 100), range(5, 105), range(10, 110), range(15, 115), range(300, 400), range(50, 150)]
+    doc = np.repeat(np.arange(6), 100)
+    found = near_duplicates._first_similar(doc, np.concatenate(cells).astype(np.uint64), 6)
+    assert found.tolist() == [0, 0, 0, 0, 4, 5]
+
+
+def test_groups_are_whole_across_batches():
+    values = [1, 1, 2, 2, 2, 2, 2, 3, 4, 4]
+    for size in range(1, 11):
+        batches = [pa.RecordBatch.from_arrays([pa.array(values[i:i + size])], names=["g"]) for i in range(0, 10, size)]
+        parts = [t.column("g").to_pylist() for t in near_duplicates._whole(iter(batches), "g")]
+        assert sum(parts, []) == values
+        assert all(one[-1] != other[0] for one, other in zip(parts, parts[1:]))
