@@ -4,8 +4,8 @@ Every document gets a vector of shares: word length, symbols, other marks,
 capitals, repeated words. For each language and source, the minimum
 covariance determinant method finds centre and spread of the three quarters
 of documents that lie closest together: from medians, it takes the nearest
-documents, computes their mean and covariance, and repeats. A document is
-rejected if its Mahalanobis distance from there is too large.
+documents, computes their mean and covariance, and repeats until these settle.
+A document is rejected if its Mahalanobis distance from there is too large.
 """
 
 from __future__ import annotations
@@ -23,6 +23,9 @@ SPREAD = {"word_length": 0.12, "symbols": 0.01, "marks": 0.03, "capitals": 0.05,
 MEASURES = list(SPREAD)
 CORE = 0.75  # share of a group that centre and spread are taken from
 LIMIT = 30.0  # squared distance; 5 measures of clean text exceed it once in 70,000 times
+SETTLED = 0.02  # change of a group's log volume from one step to the next that ends the steps
+MOST_STEPS = 10  # as the three quarters are found approximately, the volume can keep moving a little
+MOST_CELLS = 100_000  # rows of some 200 bytes that are sent to every executor
 LEAST_ROWS = 50  # smaller groups are judged together with the others of their language
 
 
@@ -120,16 +123,31 @@ def _estimate(rows: DataFrame) -> DataFrame:
         *[F.covar_pop(MEASURES[i], MEASURES[j]).alias(f"c_{i}_{j}") for i, j in pairs]))
 
 
-def fit(measured: DataFrame, steps: int = 3) -> DataFrame:
+def _with_cells(rows: DataFrame, cells: DataFrame, how: str = "inner") -> DataFrame:
+    """``rows`` joined with the saved ``cells``, which are broadcast if they are
+    few, so that a cell with very many rows isn't one task."""
+    return rows.join(F.broadcast(cells) if cells.count() <= MOST_CELLS else cells, "cell", how)
+
+
+def _most_change(before: DataFrame, after: DataFrame) -> float:
+    """The largest change of a cell's log volume."""
+    volume = total([F.log(F.col("spread")[i * (i + 3) // 2]) for i in range(len(MEASURES))])
+    both = before.select("cell", volume.alias("old")).join(after.select("cell", volume.alias("new")), "cell")
+    return both.agg(F.max(F.abs(F.col("new") - F.col("old")))).first()[0] or 0.0
+
+
+def fit(measured: DataFrame) -> DataFrame:
     """``cell, centre, spread`` of the core of every cell of ``measured``."""
     medians = measured.groupBy("cell").agg(
         F.array(*[F.percentile_approx(m, 0.5, 1000) for m in MEASURES]).alias("centre"))
     zeros = {f"c_{i}_{j}": F.lit(0.0) for i in range(len(MEASURES)) for j in range(i + 1)}
     found = saved(_factor(medians.withColumns(zeros)))
-    for _ in range(steps):
-        near = measured.join(found, "cell").withColumn("distance", _distance("centre", "spread"))
-        edge = near.groupBy("cell").agg(F.percentile_approx("distance", CORE, 1000).alias("edge"))
-        found = saved(_estimate(near.join(edge, "cell").where("distance <= edge")))
+    for _ in range(MOST_STEPS):
+        near = _with_cells(measured, found).withColumn("distance", _distance("centre", "spread"))
+        edge = saved(near.groupBy("cell").agg(F.percentile_approx("distance", CORE, 1000).alias("edge")))
+        before, found = found, saved(_estimate(_with_cells(near, edge).where("distance <= edge")))
+        if _most_change(before, found) <= SETTLED:
+            break
     return found
 
 
@@ -158,7 +176,7 @@ def judge(docs: DataFrame, keep: list[str] | None = None, text: str = "text", la
     placed = stats.join(cells, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s")), "left")
     found = fit(placed.where(~F.col("base_failed")).select("cell", *MEASURES))
     kept = ~F.col("base_failed") & (F.coalesce(_distance("centre", "spread"), F.lit(0.0)) <= LIMIT)
-    return placed.join(found, "cell", "left").select(
+    return _with_cells(placed, found, "left").select(
         "row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         kept.alias("kept"))
 
