@@ -249,6 +249,28 @@ def supporter_density_grid(crm: Crm) -> DataFrame:
 
 # Jobs over a data folder -------------------------------------------------
 
+def order_payment_differences(crm: Crm) -> DataFrame:
+    """Orders whose received money isn't what the donation says: charged twice,
+    never paid, refunded without a note, or paid without an order."""
+    counted = (F.col("status") == "completed") & (F.col("success") == 1) & F.col("type").isin("sale", "credit", "refund")
+    paid = crm.payments.where(counted).groupBy("order_id").agg(
+        F.sum("amount").alias("received"), F.count("*").alias("payments"))
+    orders = crm.donations.select(F.col("id").alias("order_id"), F.col("status").alias("donation_status"), "total")
+    money = lambda value: F.coalesce(value, F.lit(0)).cast(MONEY)
+    expected = money(F.when(F.col("donation_status") == "completed", F.col("total")))
+    return (orders.join(paid, "order_id", "full")
+            .select("order_id", "donation_status", F.col("total").cast(MONEY).alias("total"),
+                    expected.alias("expected"), money(F.col("received")).alias("received"),
+                    F.coalesce("payments", F.lit(0)).cast("bigint").alias("payments"))
+            .where("expected <> received")
+            .select("order_id", "donation_status", "total", "expected", "received",
+                    (F.col("received") - F.col("expected")).cast(MONEY).alias("difference"), "payments"))
+
+
+def run_order_payment_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_payment_differences(Crm(spark, data_dir))
+
+
 def run_weekly_fundraising(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_fundraising(Crm(spark, data_dir))
 
@@ -454,3 +476,16 @@ WITH a AS (
   FROM recurring_plans WHERE status = 'active' GROUP BY account)
 SELECT account, plans, round(m + w * 52 / 12 + y / 12, 2)::DECIMAL(18,2) AS monthly_amount FROM a
 """
+
+ORDER_PAYMENT_DIFFERENCES_SQL = """
+WITH money AS (
+  SELECT id AS order_id, CASE WHEN status = 'completed' THEN total ELSE 0 END AS expected, 0 AS received, 0 AS n
+  FROM donations
+  UNION ALL
+  SELECT order_id, 0, amount, 1 FROM payments
+  WHERE status = 'completed' AND success = 1 AND type IN ('sale', 'credit', 'refund'))
+SELECT m.order_id, any_value(d.status) AS donation_status, any_value(d.total) AS total, sum(expected) AS expected,
+       sum(received) AS received, sum(received) - sum(expected) AS difference, sum(n) AS payments
+FROM money m LEFT JOIN donations d ON d.id = m.order_id
+GROUP BY m.order_id HAVING sum(received) <> sum(expected)
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canvass.functions.time import ts_lit
@@ -46,6 +46,34 @@ def supporters_as_of(supporters: DataFrame, change_log: DataFrame, moment: datet
             .select(*[then.get(name, F.col(name)).alias(name) for name in RECORD_FIELDS]))
 
 
+def supporter_history(supporters: DataFrame, change_log: DataFrame) -> DataFrame:
+    """Every version of every supporter, from ``valid_from`` up to ``valid_to``.
+
+    A version begins with the record and at each later moment of change. Read
+    from the newest back, a field has the value that the change read last
+    replaced, or the present one. One person's changes are sorted in one task.
+    """
+    moments = field_changes(change_log).groupBy("user", F.col("Timestamp").alias("valid_from")).agg(*[
+        F.min_by(F.when(F.col("column") == name, F.struct("old")),
+                 F.when(F.col("column") == name, F.struct("order", "id"))).alias(f"__{name}")
+        for name in LOGGED_FIELDS])
+    people = supporters.select(*RECORD_FIELDS)
+    versions = people.withColumn("valid_from", F.col("created_at")).unionByName(
+        people.join(moments, F.col("id") == F.col("user")).where("valid_from > created_at").drop("user"),
+        allowMissingColumns=True)
+    newest_first = Window.partitionBy("id").orderBy(F.desc("valid_from"))
+    later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+
+    def then(name: str):
+        replaced = F.last(f"__{name}", ignorenulls=True).over(later)
+        return F.when(replaced.isNotNull(), replaced["old"]).otherwise(F.col(name)).alias(name)
+
+    number = F.count("*").over(Window.partitionBy("id")) - F.row_number().over(newest_first) + 1
+    return versions.select(
+        "id", number.cast("bigint").alias("version"), "valid_from", F.lag("valid_from").over(newest_first).alias("valid_to"),
+        then("email"), "first_name", "last_name", then("city"), then("state"), then("subscription_status"))
+
+
 class EligibleCount:
     """The number of eligible supporters, kept current by partial runs.
 
@@ -111,6 +139,11 @@ def run_supporters_as_of(spark: SparkSession, data_dir: str,
     return supporters_as_of(crm.supporters, crm.change_log, moment)
 
 
+def run_supporter_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    crm = Crm(spark, data_dir)
+    return supporter_history(crm.supporters, crm.change_log)
+
+
 def run_eligible_user_count_running(spark: SparkSession, data_dir: str) -> DataFrame:
     return eligible_user_count_running(Crm(spark, data_dir), defaults.MONTHLY_RUNS,
                                        fresh_path(spark, "eligible-count"))
@@ -135,6 +168,22 @@ SUPPORTERS_AS_OF_SQL = f"""
 SELECT {", ".join(RECORD_FIELDS)} FROM ({_as_of_sql("TIMESTAMP '2024-01-01 00:00:00'")})
 """
 
+SUPPORTER_HISTORY_SQL = f"""
+WITH log AS (SELECT * FROM change_log WHERE "table" = 'supporters' AND "column" IN {LOGGED_FIELDS}),
+starts AS (
+  SELECT id, created_at AS valid_from FROM supporters
+  UNION SELECT s.id, l."Timestamp" FROM supporters s JOIN log l ON l."user" = s.id AND l."Timestamp" > s.created_at),
+versions AS (
+SELECT v.id, row_number() OVER w AS version, v.valid_from, lead(v.valid_from) OVER w AS valid_to,
+       {", ".join(f"""CASE WHEN bool_or(l."column" = '{name}') THEN
+         arg_min({{'v': l.old}}, (l."Timestamp", l."order", l.id)) FILTER (l."column" = '{name}').v
+       ELSE any_value(s.{name}) END AS {name}""" for name in LOGGED_FIELDS)},
+       any_value(s.first_name) AS first_name, any_value(s.last_name) AS last_name
+FROM starts v JOIN supporters s USING (id) LEFT JOIN log l ON l."user" = v.id AND l."Timestamp" > v.valid_from
+GROUP BY v.id, v.valid_from WINDOW w AS (PARTITION BY v.id ORDER BY v.valid_from))
+SELECT id, version, valid_from, valid_to, email, first_name, last_name, city, state, subscription_status FROM versions
+"""
+
 ELIGIBLE_USER_COUNT_RUNNING_SQL = f"""
 WITH past AS ({" UNION ALL ".join(_as_of_sql(f"TIMESTAMP '{run_at}'") for run_at in defaults.MONTHLY_RUNS)}),
 people AS (

@@ -159,6 +159,29 @@ def overall_open_rate(crm: Crm) -> DataFrame:
         F.when(divisor != 0, F.col("n").cast("double") / divisor).alias("open_rate"))
 
 
+def subject_line_tests(crm: Crm) -> DataFrame:
+    """For mailings with several subject lines: recipients of each line, and
+    what they opened and did. Events are counted per person before they meet
+    the recipients, so a busy account costs no more than another one."""
+    tested = crm.mailing_subjects.groupBy("mailing_id").agg(F.count("*").alias("lines")).where("lines > 1")
+    lines = crm.mailing_subjects.join(tested, "mailing_id", "left_semi").select(
+        "mailing_id", F.col("id").alias("subject_id"), F.col("text").alias("subject_line"))
+    person = ["mailing_id", "user_id"]
+    opens = distinct_opens(crm.opens).groupBy(*person).agg(F.count("*").alias("open_events"))
+    actions = crm.actions.groupBy(*person).agg(F.count("*").alias("actions"))
+    results = (crm.mailing_recipients.select(*person, "subject_id").distinct()
+               .join(tested, "mailing_id", "left_semi")
+               .join(opens, person, "left").join(actions, person, "left")
+               .groupBy("mailing_id", "subject_id").agg(
+                   F.count("*").alias("recipients"), F.count("open_events").alias("openers"),
+                   F.sum("open_events").alias("open_events"), F.sum("actions").alias("actions"),
+                   F.count("actions").alias("actors")))
+    counts = ["recipients", "openers", "open_events", "actions", "actors"]
+    return lines.join(results, ["mailing_id", "subject_id"], "left").select(
+        *lines.columns, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts],
+        (F.col("openers").cast("double") / F.col("recipients")).alias("open_rate"))
+
+
 def page_action_counts(crm: Crm) -> DataFrame:
     """Per action page: actions, complete ones, people, mailing-driven ones
     and the first and last action time."""
@@ -238,6 +261,10 @@ def run_overall_open_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return overall_open_rate(Crm(spark, data_dir))
 
 
+def run_subject_line_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return subject_line_tests(Crm(spark, data_dir))
+
+
 def run_page_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_action_counts(Crm(spark, data_dir))
 
@@ -317,6 +344,26 @@ FROM mailings m, opens o
 WHERE m.id = o.mailing_id
 """
 
+SUBJECT_LINE_TESTS_SQL = """
+WITH told AS (SELECT DISTINCT mailing_id, subject_id, user_id FROM mailing_recipients),
+lines AS (SELECT * FROM mailing_subjects WHERE mailing_id IN (
+  SELECT mailing_id FROM mailing_subjects GROUP BY 1 HAVING count(*) >= 2)),
+heard AS (
+  SELECT l.id, count(DISTINCT o.user_id) AS openers, count(DISTINCT o.id) AS open_events
+  FROM lines l JOIN told t ON t.mailing_id = l.mailing_id AND t.subject_id = l.id
+  JOIN opens o ON o.mailing_id = t.mailing_id AND o.user_id = t.user_id GROUP BY 1),
+acted AS (
+  SELECT l.id, count(*) AS actions, count(DISTINCT a.user_id) AS actors
+  FROM lines l JOIN told t ON t.mailing_id = l.mailing_id AND t.subject_id = l.id
+  JOIN actions a ON a.mailing_id = t.mailing_id AND a.user_id = t.user_id GROUP BY 1),
+sizes AS (SELECT mailing_id, subject_id, count(*) AS recipients FROM told GROUP BY ALL)
+SELECT l.mailing_id, l.id AS subject_id, l.text AS subject_line, coalesce(recipients, 0) AS recipients,
+       coalesce(openers, 0) AS openers, coalesce(open_events, 0) AS open_events, coalesce(actions, 0) AS actions,
+       coalesce(actors, 0) AS actors, coalesce(openers, 0)::DOUBLE / recipients AS open_rate
+FROM lines l LEFT JOIN sizes s ON s.mailing_id = l.mailing_id AND s.subject_id = l.id
+LEFT JOIN heard h ON h.id = l.id LEFT JOIN acted a ON a.id = l.id
+"""
+
 PAGE_ACTION_COUNTS_SQL = """
 SELECT page_id, count(*) AS actions,
        count(*) FILTER (WHERE status = 'complete') AS complete_actions,

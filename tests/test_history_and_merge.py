@@ -108,3 +108,15 @@ def test_syncs_widen_declared_columns_and_keep_them(spark, scratch, kind):
     assert load(*long) == 8
     assert load(*long, (4, "b", ts("2024-01-04 00:00:00"))) == 8
     assert table.read().agg(F.max(F.octet_length("name"))).first()[0] == 8
+
+
+def test_versions_are_the_records_of_their_time(spark, sf001):
+    supporters, log = Crm(spark, sf001).supporters, Crm(spark, sf001).change_log
+    versions = history.supporter_history(supporters, log).drop("version").cache()
+    for moment in ("2022-05-01T00:00:00", "2024-01-01T00:00:00", "2030-01-01T00:00:00"):
+        at = datetime.fromisoformat(moment)
+        valid = versions.where((F.col("valid_from") <= F.lit(at)) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(at))))
+        then = history.supporters_as_of(supporters, log, at)
+        columns = ["id", *history.LOGGED_FIELDS, "first_name", "last_name"]
+        assert valid.count() == then.count()
+        assert valid.select(columns).exceptAll(then.select(columns)).isEmpty()
