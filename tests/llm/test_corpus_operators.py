@@ -110,6 +110,8 @@ def test_short_and_wrapped_notices(spark):
         "": "All members reserved a table.\nTheir rights are reserved.",
         "bsd": "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted",
         "lgpl,gpl": "Licensed under\nthe GNU Lesser\nGeneral Public\nLicense",
+        "mit": "Permission is hereby\ngranted, free of\ncharge, to any\nperson obtaining a\ncopy of this software",
+        "apache": "\n".join("Licensed under the Apache License Version 2.0".split()),
         "cc-by": "Licensed under CC BY 4.0.\nElle et sa soeur",
         "cc-by,cc-by-nc": "Text: licensed under CC BY 4.0.\nImages: licensed under CC BY-NC\n4.0.",
         "all-rights-reserved,apache": "All rights reserved. Licensed under the Apache License, Version 2.0."}
