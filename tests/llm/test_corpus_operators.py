@@ -4,6 +4,7 @@ import os
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -183,6 +184,27 @@ def test_neighbours_reach_the_exact_ones(spark):
     assert neighbours.nearest_neighbours(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_a_neighbour_search_writes_little(spark):
+    def written():
+        return sum(f.stat().st_size for f in Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).rglob("*")
+                   if f.is_file())
+    values = np.random.default_rng(3).standard_normal((4000, 16)).astype("f4")
+    vectors = spark.createDataFrame(list(enumerate(values.tolist())), "vec_id long, embedding array<float>")
+    before = written()
+    assert neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0")).count() == 200 * 20
+    assert written() - before <= 4 * values.nbytes
+
+
+def test_neighbour_graphs_link_beyond_their_first_blocks(monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 250)
+    values = np.random.default_rng(4).standard_normal((2000, 8)).astype("f4")
+    values /= np.linalg.norm(values, axis=1, keepdims=True)
+    near = values @ values.T
+    np.fill_diagonal(near, -np.inf)
+    exact = np.argsort(-near, axis=1)[:, :neighbours.DEGREE]
+    assert np.mean([np.isin(a, b).mean() for a, b in zip(exact, neighbours.neighbour_graph(values))]) > 0.9
+
+
 def test_article_text_of_pages(spark):
     page = ("<html><head><title>T</title></head><body><nav><ul><li><a>Menu</a><li><a>More</a></ul></nav>{}"
             "<div class='comments'><p>A reader</p></div><footer>&copy; x</footer></body></html>")  # made up
