@@ -1,14 +1,12 @@
 """Finding licence notices in documents.
 
 Two things are looked for. Plain phrases such as "mit license" are counted
-wherever their words stand in a row. And every line, alone and joined with the
-ones after it, is compared with short templates of licence notices by an exact
-set-similarity join: a block matches if it holds at least a given share of a
-template's words. Notices are often wrapped over several lines. The templates'
-words are ordered by how rare they are in all documents, so a match must
-share one of the first few; only those are looked up, and pairs that can no
-longer reach the share, by length or by where the shared word stands, go
-before the full comparison.
+wherever their words stand in a row. And every run of words is compared with
+short templates of licence notices by an exact set-similarity join: a run matches
+if it holds at least a given share of a template's words and is made up of them to
+a given part. Where lines break, and how long they are, makes no difference. The
+templates' words are ordered by how rare they are in all documents, so a match must
+hold one of the first few; only the words around those are compared.
 """
 
 from __future__ import annotations
@@ -44,12 +42,6 @@ TEMPLATES = [
     ("all-rights-reserved", "all rights reserved no part may be reproduced without permission"),
     ("all-rights-reserved", "all rights reserved"),
 ]
-#: Lines that are read as one block, from each line on. No template has more words
-#: than the longest block has lines.
-BLOCKS = (1, 2, 4, 8, 17)
-#: From this many lines on, a block must be short: a notice over many lines has
-#: few words in each, and any long text holds most common words.
-MANY, ROOM = 8, 250
 #: The words of templates up to this long must stand in a row: common words
 #: also meet by chance.
 SHORT = 3
@@ -77,73 +69,73 @@ def _families(sets: list[set[str]], share: float) -> list[int]:
     return family
 
 
-def matching_lines(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
-                   share: float = 0.9) -> DataFrame:
-    """``key, line, lines, family, label, score, size``: every block of ``docs``
-    (columns ``key`` and ``text``) that holds at least ``share`` of a template's
-    distinct words. ``line`` is its first line and ``lines`` how many it has.
-    ``score`` is the share it holds and ``size`` the number of words."""
+def matching_runs(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
+                  share: float = 0.9, fit: float = 0.5) -> DataFrame:
+    """``key, start, length, family, label, fit, score, size``: the runs of words in
+    ``docs`` (columns ``key`` and ``text``) that match a template.
+
+    ``score`` is the share of the template's ``size`` distinct words that a run
+    holds, at least ``share``. Its ``fit`` is their number over that of the run's
+    words and the template's missing ones, at least ``fit``; so no match has more
+    than ``size / fit`` words. Of the matches that start at one word, the one that
+    fits best is returned."""
     sets = [(label, set(text.split())) for label, text in templates]
-    seen = _frequencies(docs, sorted(set.union(*[words for _, words in sets])))
-    rank = {w: i for i, w in enumerate(sorted(set.union(*[words for _, words in sets]),
-                                              key=lambda w: (seen.get(w, 0), w)))}
+    every = sorted(set.union(*[words for _, words in sets]))
+    seen = _frequencies(docs, every)
     families = _families([words for _, words in sets], share)
-    entries, looked_up = [], set()
+    entries = []
     for number, (label, words) in enumerate(sets):
-        ordered = sorted(words, key=rank.get)
-        needed = math.ceil(share * len(ordered) - 1e-9)
-        for at, word in enumerate(ordered[:len(ordered) - needed + 1]):
-            looked_up.add(word)
-            entries.append((word, number, families[number], label, len(ordered), needed, at, " ".join(ordered)))
+        needed = math.ceil(share * len(words) - 1e-9)
+        rarest = sorted(words, key=lambda w: (seen.get(w, 0), w))[:len(words) - needed + 1]
+        entries += [(word, number, families[number], label, len(words), needed, templates[number][1].split())
+                    for word in rarest]
     index = docs.sparkSession.createDataFrame(
-        entries, "word string, template int, family int, label string, size int, needed int, at int, words string")
-    ranks = F.create_map(*[F.lit(x) for pair in rank.items() for x in pair])
-
-    a_word = f"(?i)(?<![^{RAW_GAP}])(?:{'|'.join(sorted(looked_up))})(?![^{RAW_GAP}])"
-
-    def joined(own: Column, lengths: Column, n: int) -> Column:
-        starts = F.sequence(F.lit(0), F.size(own) - 1)
-        if n >= MANY:
-            starts = F.filter(starts, lambda at: F.aggregate(
-                F.slice(lengths, at + 1, n), F.lit(0), lambda a, b: a + b) <= ROOM)
-        return F.transform(starts, lambda at: F.struct(
-            at.alias("line"), F.lit(n).alias("lines"), F.array_join(F.slice(own, at + 1, n), "\n").alias("own")))
-
-    blocks = let(F.split("text", "\n"), lambda own: let(
-        F.transform(own, lambda line: F.length(line)),
-        lambda lengths: F.flatten(F.array(*[joined(own, lengths, n) for n in BLOCKS]))))
-    lines = (docs.where(F.col("text").rlike(a_word)).select("key", F.explode(blocks).alias("block"))
-             .select("key", "block.*").where(F.col("own").rlike(a_word)))
-    known = F.array_intersect(_lower_words(F.col("own")), F.array(*map(F.lit, rank)))
-    ordered = F.array_sort(F.transform(known, lambda w: F.struct(F.element_at(ranks, w).alias("rank"), w.alias("word"))))
-    in_a_row = F.array_compact(F.array(*[
-        F.when(F.col("own").rlike(f"(?i)(?<![^{RAW_GAP}])" + f"[{RAW_GAP}]+".join(text.split()) + f"(?![^{RAW_GAP}])"),
-               F.lit(number)) for number, (_, text) in enumerate(templates) if len(text.split()) <= SHORT]).cast("array<int>"))
-    tokens = (lines.select("key", "line", "lines", F.transform(ordered, lambda t: t.word).alias("known"),
-                           in_a_row.alias("in_a_row"))
-              .select("*", F.posexplode("known").alias("place", "word")))
-    pairs = tokens.join(F.broadcast(index), "word").where(
-        (F.size("known") >= F.col("needed"))
-        & (F.least(F.size("known") - F.col("place"), F.col("size") - F.col("at")) >= F.col("needed"))
-        & ((F.col("size") > SHORT) | F.array_contains("in_a_row", F.col("template"))))
-    common = F.size(F.array_intersect("known", F.split("words", " ")))
-    return (pairs.where(common >= F.col("needed"))
-            .select("key", "line", "lines", "template", "family", "label", (common / F.col("size")).alias("score"), "size")
-            .distinct().drop("template"))
+        entries, "word string, template int, family int, label string, size int, needed int, words array<string>")
+    looked_up = sorted({entry[0] for entry in entries})
+    a_word = f"(?i)(?<![^{RAW_GAP}])(?:{'|'.join(looked_up)})(?![^{RAW_GAP}])"
+    longest = lambda size: F.floor(size / F.lit(fit) + 1e-9).cast("int")
+    reach = longest(F.lit(max(len(words) for _, words in sets)))
+
+    def surrounded(own: Column) -> Column:
+        """The looked-up words with those within reach on both sides."""
+        def one(word: Column, at: Column) -> Column:
+            begin = F.greatest(at - reach + 1, F.lit(0))
+            return F.when(word.isin(looked_up), F.struct(
+                word.alias("word"), begin.alias("begin"), (at - begin).alias("before"),
+                F.slice(own, begin + 1, at - begin + reach).alias("near")))
+        return F.array_compact(F.transform(own, one))
+
+    def best_run(at: Column) -> Column:
+        """The best run that starts ``at`` a word of ``near``; NULL if none matches."""
+        run = F.slice("near", at + 1, longest(F.col("size")))
+        in_a_row = (F.col("size") > SHORT) | (F.slice(run, 1, F.size("words")) == F.col("words"))
+        places = F.array_sort(F.filter(F.transform(F.array_distinct("words"), lambda w: F.array_position(run, w)),
+                                       lambda place: place > 0))
+        return F.when(F.array_contains("words", F.get("near", at)) & in_a_row, let(places, lambda ends: F.when(
+            F.size(ends) >= F.col("needed"), F.array_max(F.transform(
+                F.sequence("needed", F.size(ends)), lambda held: let(F.get(ends, held - 1), lambda length: F.struct(
+                    (held / (F.col("size") + length - held)).alias("fit"), (held / F.col("size")).alias("score"),
+                    length.alias("length"), (F.col("begin") + at).alias("start"))))))))
+
+    words = F.filter(_lower_words(F.col("text")), lambda w: w != "")
+    near = (docs.where(F.col("text").rlike(a_word)).select("key", F.explode(let(words, surrounded)).alias("found"))
+            .select("key", "found.*").join(F.broadcast(index), "word")
+            .where(F.size(F.array_intersect("near", "words")) >= F.col("needed")))
+    runs = F.array_compact(F.transform(F.sequence(F.lit(0), F.col("before")), best_run))
+    return (near.select("key", "template", "family", "label", "size", F.explode(runs).alias("run"))
+            .select("key", "run.start", "run.length", "template", "family", "label", "run.fit", "run.score", "size")
+            .where(F.col("fit") >= fit).distinct().drop("template"))
 
 
 def notices(matches: DataFrame) -> DataFrame:
-    """``key, label, score`` of the notices in ``matches``. The fullest and
-    longest match of a family names a block, unless fewer of its lines match
-    that family already: the other lines' words are then not the notice's."""
-    best = matches.groupBy("key", "family", "line", "lines").agg(
-        F.max(F.struct("score", "size", "label")).alias("best"))
-    near = Window.partitionBy("key", "family").orderBy("line")
-    within = [F.when(F.col("lines") == n, F.greatest(F.lit(0), *[
-        F.max((F.col("lines") == fewer).cast("int")).over(near.rangeBetween(0, n - fewer))
-        for fewer in BLOCKS if fewer < n], F.lit(0))) for n in BLOCKS]
-    return best.withColumn("within", F.coalesce(*within)).where("within = 0").select(
-        "key", "best.label", "best.score")
+    """``key, label, score`` of the notices in ``matches``. Of matches of one family
+    that share a word of the text, only the one that fits best is a notice."""
+    rank = F.struct("fit", "size", "label")
+    place = F.explode(F.sequence("start", F.col("start") + F.col("length") - 1))
+    sharing = Window.partitionBy("key", "family", "place")
+    return (matches.withColumn("place", place).withColumn("best", rank == F.max(rank).over(sharing))
+            .groupBy("key", "family", "label", "start", "length", "score").agg(F.bool_and("best").alias("best"))
+            .where("best").select("key", "label", "score"))
 
 
 def _places(words: Column, phrase: str) -> Column:
@@ -165,7 +157,7 @@ def scan_licences(docs: DataFrame, key: str = "doc_id", text: str = "text",
     no words. Rows with equal keys share their template labels.
     """
     docs = docs.select(docs[key].alias("key"), F.coalesce(docs[text], F.lit("")).alias("text"))
-    found = notices(matching_lines(docs, share=share)).groupBy(F.col("key").alias("found")).agg(
+    found = notices(matching_runs(docs, share=share)).groupBy(F.col("key").alias("found")).agg(
         F.collect_set("label").alias("own"), F.max("score").alias("score"))
     n_words = F.size(F.filter(F.split("text", f"[{RAW_GAP}]+"), lambda w: w != ""))
     likely = "(?i)" + "|".join(f"[{RAW_GAP}]+".join(p.split(" ")) for p in phrases)
