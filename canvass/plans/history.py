@@ -84,6 +84,9 @@ class EligibleCount:
     repeated. A run at or before the last recorded one changes nothing.
     """
 
+    #: Supporters and changes that one task handles. They are few bytes each, so parts
+    #: cut by size would hold very many.
+    ROWS = 250_000
     SCHEMA = "run_at timestamp_ntz, id bigint, eligible boolean, user_count bigint, gained bigint, lost bigint"
 
     def __init__(self, spark: SparkSession, root: str, since: datetime = defaults.ELIGIBLE_SINCE):
@@ -99,24 +102,27 @@ class EligibleCount:
         last = self.runs().orderBy(F.col("run_at").desc()).first() if self.table.exists() else None
         if last is not None and run_at <= last["run_at"]:
             return
+        changes = field_changes(change_log)
+        parts = 1 + (supporters.count() + changes.count()) // self.ROWS
+        supporters, changes = supporters.repartition(parts, "id"), changes.repartition(parts, "user")
         if last is not None:
             since_last = F.col("created_at") > ts_lit(last["run_at"])
-            changed = field_changes(change_log).where(F.col("Timestamp").between(
+            changed = changes.where(F.col("Timestamp").between(
                 ts_lit(last["run_at"]), ts_lit(run_at))).select(F.col("user").alias("id"))
-            touched = changed.unionByName(supporters.where(since_last).select("id"))
+            touched = changed.unionByName(supporters.where(since_last).select("id")).repartition(parts, "id")
             supporters = has_match(supporters, "id", touched, "id")
-            change_log = has_match(change_log, "user", touched, "id")
-        now = eligible_supporters(supporters_as_of(supporters, change_log, run_at), self.since, run_at)
-        judged = supporters.select("id").distinct().join(
-            now.select("id", F.lit(True).alias("eligible")).distinct(), "id", "left").select(
-            "id", F.coalesce("eligible", F.lit(False)).alias("eligible"))
+        now = eligible_supporters(supporters_as_of(supporters, changes, run_at), self.since, run_at)
+        judged = supporters.select("id", F.lit(False).alias("eligible")).unionByName(
+            now.select("id", F.lit(True).alias("eligible")))
         if last is not None:
-            before = has_match(self.table.read(), "id", touched, "id").groupBy("id").agg(
-                F.max_by("eligible", "run_at").alias("was"))
-            judged = judged.join(before, "id", "left")
+            judged = judged.unionByName(self.table.read().select(
+                "id", F.col("eligible").alias("was"), "run_at"), allowMissingColumns=True)
         else:
-            judged = judged.withColumn("was", F.lit(False))
-        moved = judged.where(F.col("eligible") != F.coalesce("was", F.lit(False))).select("id", "eligible")
+            judged = judged.withColumns({"was": F.lit(False), "run_at": ts_lit(run_at)})
+        # Who is only in the state was not judged: their ``eligible`` is NULL.
+        moved = judged.where("id IS NOT NULL").repartition(parts, "id").groupBy("id").agg(
+            F.max("eligible").alias("eligible"), F.max_by("was", "run_at").alias("was")).where(
+            F.col("eligible") != F.coalesce("was", F.lit(False))).select("id", "eligible")
         moved = moved.checkpoint(eager=True)
         gained, lost = F.count_if("eligible"), F.count_if(~F.col("eligible"))
         totals = moved.agg((F.lit(last["user_count"] if last else 0) + gained - lost).alias("user_count"),

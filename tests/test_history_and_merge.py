@@ -53,6 +53,16 @@ def test_running_count_equals_full_counts_and_repeats_change_nothing(spark, sf00
     assert sum(r.lost for r in runs) > 0
 
 
+def test_running_count_deals_people_out_by_number(spark, sf001, scratch):
+    crm = Crm(spark, sf001)
+    count = history.EligibleCount(spark, os.path.join(scratch, "count"))
+    count.ROWS = 500
+    count.update(crm.supporters, crm.change_log, datetime(2024, 3, 1))
+    # One file for each task: few bytes must not bring all people into one.
+    people = [r["count"] for r in count.table.read().groupBy(F.input_file_name()).count().collect()]
+    assert sum(people) > 2000 and max(people) < 500
+
+
 def test_merge_moves_history_and_leaves_unknown_people_alone(spark, sf0001, scratch):
     old, new = ts("2020-01-01 00:00:00"), ts("2021-01-01 00:00:00")
     subscribed = [(1, 1, 7, new), (2, 2, 7, old), (3, 2, 8, old), (4, 99, 7, old), (5, 99, 7, new)]
