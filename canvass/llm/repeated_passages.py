@@ -100,7 +100,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     shared = runs.groupBy("anchor").agg(
         F.min("id").alias("low"), F.max("id").alias("high"),
         (F.min("whole") != F.max("whole")).alias("differ")).where("low < high").drop("high")
-    known = saved(runs.drop("whole").join(shared, "anchor").where("differ OR low < id").drop("low"))
+    known = saved(runs.drop("whole").join(shared, "anchor").where("differ OR low < id").drop("low"), tidy=True)
     open_runs = known.where("differ").groupBy("id", "copy").agg(
         F.collect_set(F.struct("at", "n", "anchor")).alias("runs"))
 
@@ -122,11 +122,11 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
 
     # Windows are equal if their hashes and half of their anchors are: 96 bits.
     hashed = saved(rows.join(open_runs, ["id", "copy"]).select("id", "copy", "text", "runs").mapInArrow(
-        hashing, f"id {id_type}, copy int, at int, check int, hashes array<long>"))
+        hashing, f"id {id_type}, copy int, at int, check int, hashes array<long>"), tidy=True)
     # Saved, so that adaptive execution can split a passage that very many documents
     # share when it is joined.
     first = saved(hashed.select("id", "check", F.explode("hashes").alias("hash")).groupBy("hash", "check").agg(
-        F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last"))
+        F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last"), tidy=True)
     windows = hashed.select("id", "copy", "at", "check", F.posexplode("hashes").alias("next", "hash")).select(
         "hash", "check", "id", "copy", (F.col("at") + F.col("next")).alias("at"))
     later = windows.join(first, ["hash", "check"]).where("first < id").select("id", "copy", "at", F.lit(1).alias("n"))

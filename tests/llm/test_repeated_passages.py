@@ -1,6 +1,7 @@
 """Removal of repeated passages against a comparison of all windows."""
 
 import random
+import time
 
 import pytest
 
@@ -43,3 +44,17 @@ def test_removed_words_equal_plain_comparison(spark, seed, vocabulary, window, a
 
 def test_no_documents(spark):
     assert without_repeats(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_steps_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    files = lambda: {name for name in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in name}
+    passage = " ".join(f"w{i}" for i in range(80))  # made up
+    docs = spark.createDataFrame([(i, f"v{i} {passage}", i, "x", 1, 1) for i in range(20)], SCHEMA)
+    before = files()
+    result = without_repeats(docs)
+    until = time.time() + 20
+    while files() - before and time.time() < until:
+        time.sleep(0.2)  # they are removed in the background
+    assert not files() - before
+    assert result.where("n_removed > 0").count() == 19
